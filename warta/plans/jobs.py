@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.operators import ingest, intent, trends
+from warta.operators import answer, context, ingest, intent, search, trends
+from warta.plans import service
 from warta.schemas import RAW_FIELDS
 from warta.sources.tables import NewsTables
 
@@ -145,3 +146,130 @@ def classify_intent_with_model(spark: SparkSession, tables_dir: str) -> DataFram
 
 def raw_six_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(c) for c in RAW_FIELDS])
+
+
+# Search --------------------------------------------------------------------
+
+
+def semantic_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-5 stored articles per question vector by exact cosine similarity."""
+    t = NewsTables(spark, tables_dir)
+    return search.semantic_search(t.question_vectors, t.article_vectors)
+
+
+def semantic_search_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-5 among articles published within a week before the question, or later."""
+    t = NewsTables(spark, tables_dir)
+    return search.semantic_search_since(t.question_vectors, t.article_vectors, t.questions)
+
+
+def format_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-5 hits with stored metadata, a 3-place score and a 200-character snippet."""
+    t = NewsTables(spark, tables_dir)
+    hits = search.semantic_search(t.question_vectors, t.article_vectors)
+    return search.format_search_hits(hits, t.article_vectors)
+
+
+def mean_search_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean relevance of top-5 hits over the whole question table."""
+    t = NewsTables(spark, tables_dir)
+    return search.mean_search_relevance(t.question_vectors, format_search_hits(spark, tables_dir))
+
+
+# Context, prompts and answers ----------------------------------------------
+
+
+def _hits(t: NewsTables, k: int = 5) -> DataFrame:
+    return service.formatted_hits(t.question_vectors, t.article_vectors, k)
+
+
+def search_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: its top-5 hits rendered as one block of text, or the no-result message."""
+    t = NewsTables(spark, tables_dir)
+    return context.search_context(t.questions, _hits(t))
+
+
+def topic_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: its top-3 hits as bullets under a header, or the no-result message."""
+    t = NewsTables(spark, tables_dir)
+    return context.topic_digest(t.questions, _hits(t))
+
+
+def rag_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: snippet blocks of its top-5 hits, headed by source and date."""
+    t = NewsTables(spark, tables_dir)
+    return context.rag_context(t.questions, _hits(t))
+
+
+def trend_sentence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend request: the service's sentence about the entity's trend."""
+    return context.trend_sentences(entity_trend(spark, tables_dir))
+
+
+def route_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: the context its intent routes to."""
+    t = NewsTables(spark, tables_dir)
+    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    return routed.select("question_id", "intent", "context")
+
+
+def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: the agent prompt and the retrieval prompt."""
+    t = NewsTables(spark, tables_dir)
+    return service.prompts(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+
+
+def fallback_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: the answer given without any model."""
+    routed = route_questions(spark, tables_dir)
+    return routed.select("question_id", context.fallback_answer_text(F.col("context")).alias("answer"))
+
+
+def generate_answers(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
+    """Per question: the first configured generator's answer to the agent prompt, else the fallback."""
+    t = NewsTables(spark, tables_dir)
+    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    prompts = routed.select(
+        "question_id",
+        "context",
+        context.fill_template(context.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context")).alias(
+            "prompt"
+        ),
+    )
+    return answer.generate_answers(prompts, generators)
+
+
+def answer_questions(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
+    """Every question answered end to end, with its intent, context and context length."""
+    t = NewsTables(spark, tables_dir)
+    return service.answer_questions(
+        t.questions, t.question_vectors, t.article_vectors, t.fact_articles, generators
+    )
+
+
+def rag_answers(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
+    """Per question: retrieval context of the top-5 hits and the answer to the retrieval prompt."""
+    t = NewsTables(spark, tables_dir)
+    return service.rag_answers(t.questions, t.question_vectors, t.article_vectors, generators)
+
+
+def search_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per question: the query and its top-5 hits as one result text."""
+    t = NewsTables(spark, tables_dir)
+    return service.search_endpoint(t.questions, t.question_vectors, t.article_vectors)
+
+
+def trend_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend request: total, direction and the rendered sentence."""
+    t = NewsTables(spark, tables_dir)
+    return service.trend_endpoint(t.trend_requests_as_of(), t.fact_articles)
+
+
+def health_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service status and the number of stored documents."""
+    return service.health_endpoint(NewsTables(spark, tables_dir).article_vectors)
+
+
+def vector_store_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name and size of the vector collection."""
+    return service.vector_store_stats(NewsTables(spark, tables_dir).article_vectors)
