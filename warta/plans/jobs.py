@@ -1,9 +1,10 @@
 """Read-only jobs over a folder of news tables, one per published query.
 
 Each function takes ``(spark, tables_dir)``, reads the tables it needs from
-the folder and returns a lazy DataFrame; nothing is collected. Jobs that
-write (sinks, refresh runs, streams) live in :mod:`warta.plans.batch`,
-:mod:`warta.plans.service` and :mod:`warta.streaming`.
+the folder and returns a DataFrame. Read-only jobs are lazy; the jobs that
+write (sinks and refresh runs, see :mod:`warta.plans.batch`) do their writes
+under a fresh folder of the session's checkpoint directory and return what
+they wrote, read back.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.operators import answer, context, ingest, intent, search, trends
-from warta.plans import service
-from warta.schemas import RAW_FIELDS
-from warta.sources.tables import NewsTables
+from warta.operators import answer, context, embed, ingest, intent, recent, search, trends
+from warta.plans import batch, service
+from warta.schemas import ARTICLE_FIELDS, RAW_FIELDS
+from warta.sources import feeds
+from warta.sources.collection import VectorCollection
+from warta.sources.tables import NewsTables, table_path
+from warta.sources.warehouse import Warehouse
+from warta.workspace import new_run_dir
 
 
 # Ingestion -----------------------------------------------------------------
@@ -273,3 +278,127 @@ def health_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_store_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name and size of the vector collection."""
     return service.vector_store_stats(NewsTables(spark, tables_dir).article_vectors)
+
+
+# Feeds, embedding and look-ups -----------------------------------------------
+
+
+def parse_rss_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw article records from landed RSS documents, at most 50 items each."""
+    return feeds.parse_rss_feeds(NewsTables(spark, tables_dir).rss_payloads)
+
+
+def parse_gdelt_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw article records from landed news-search responses, titled entries only."""
+    return feeds.parse_gdelt_responses(NewsTables(spark, tables_dir).gdelt_payloads)
+
+
+def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parsed feed record, duplicates kept; the landed batch when no feed gives rows."""
+    t = NewsTables(spark, tables_dir)
+    return batch.feed_batch(t.rss_payloads, t.gdelt_payloads, t.raw_articles)
+
+
+def select_recent_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per news-search request: up to 250 newest matching warehouse articles in its look-back."""
+    t = NewsTables(spark, tables_dir)
+    requests = t.gdelt_payloads.select(
+        "response_id", "keyword", "days_back", F.to_date("fetched_at").alias("as_of")
+    )
+    return recent.select_recent_by_keyword(requests, t.fact_articles)
+
+
+def prepare_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passage text and metadata the collection stores for each warehouse article."""
+    return embed.prepare_passages(NewsTables(spark, tables_dir).fact_articles)
+
+
+def new_articles_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned batch rows whose URL is not yet in the vector collection."""
+    t = NewsTables(spark, tables_dir)
+    return embed.new_articles_only(ingest.clean_articles(t.raw_articles), t.article_vectors.select("url"))
+
+
+def pending_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse articles that have no vector yet."""
+    t = NewsTables(spark, tables_dir)
+    return embed.pending_embeddings(t.fact_articles, t.article_vectors.select("url"))
+
+
+def embed_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length vectors of every warehouse passage, by distributed batch inference."""
+    return embed.embed_passages(NewsTables(spark, tables_dir).fact_articles)
+
+
+def embed_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-length vectors of every non-blank question, with the query prefix."""
+    return embed.embed_queries(NewsTables(spark, tables_dir).questions)
+
+
+# Jobs that write -------------------------------------------------------------
+#
+# These open the folder's warehouse and collection as read-only snapshots
+# and write their appends and tables under a fresh run folder beneath the
+# session's checkpoint directory.
+
+
+def _stores(spark: SparkSession, tables_dir: str, label: str):
+    root = new_run_dir(spark, label)
+    warehouse = Warehouse(spark, root, snapshot=table_path(tables_dir, "fact_articles"))
+    collection = VectorCollection(spark, root, snapshot=table_path(tables_dir, "article_vectors"))
+    return warehouse, collection
+
+
+def append_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the cleaned batch to the warehouse; returns the rows appended (new URLs only)."""
+    warehouse, _ = _stores(spark, tables_dir, "append-articles")
+    raw = NewsTables(spark, tables_dir).raw_articles
+    return batch.ingest_batch(raw, warehouse, keep_rejects=False)
+
+
+def overwrite_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the daily trends table with a fresh aggregate and read it back."""
+    warehouse, _ = _stores(spark, tables_dir, "daily-trends")
+    return warehouse.overwrite_daily_trends()
+
+
+def daily_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily analytics run: rebuild the daily trends table; returns the table."""
+    warehouse, _ = _stores(spark, tables_dir, "daily-analytics")
+    return batch.daily_analytics(warehouse, batch.RunReport())
+
+
+def merge_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trends after appending the landed batch, recounting only the touched dates."""
+    warehouse, _ = _stores(spark, tables_dir, "merge-trends")
+    warehouse.overwrite_daily_trends()
+    appended = batch.ingest_batch(NewsTables(spark, tables_dir).raw_articles, warehouse, keep_rejects=False)
+    return warehouse.merge_daily_trends(appended)
+
+
+def embed_new_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and append warehouse articles missing from the collection; returns the new rows."""
+    warehouse, collection = _stores(spark, tables_dir, "embed-new")
+    new = batch.embed_new_articles(warehouse, collection)
+    return new.select("url", "document", "source", "published_date", "title", "embedding")
+
+
+def append_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collection read back after appending vectors for articles not yet in it."""
+    warehouse, collection = _stores(spark, tables_dir, "append-vectors")
+    batch.embed_new_articles(warehouse, collection)
+    return collection.read().select("url", "document", "source", "published_date", "title", "embedding")
+
+
+def daily_batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled run over the landed batch; returns the warehouse afterwards."""
+    warehouse, collection = _stores(spark, tables_dir, "daily-batch")
+    batch.daily_batch_refresh(NewsTables(spark, tables_dir).raw_articles, warehouse, collection)
+    return warehouse.fact().select(*ARTICLE_FIELDS)
+
+
+def ingest_feed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed feed payloads parsed, unioned and cleaned into warehouse rows (and appended)."""
+    warehouse, _ = _stores(spark, tables_dir, "feed-ingest")
+    t = NewsTables(spark, tables_dir)
+    return batch.ingest_feed_payloads(t.rss_payloads, t.gdelt_payloads, t.raw_articles, warehouse)
