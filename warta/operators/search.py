@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warta.shipping import ensure_on_workers
+
 DEFAULT_K = 5
 MAX_BROADCAST_QUESTIONS = 50_000
 QUESTION_BLOCK = 1024
@@ -208,6 +210,7 @@ def top_k_candidates(
 ) -> DataFrame:
     """Per question and article partition, the k best candidates (unranked)."""
     spark = questions.sparkSession
+    ensure_on_workers(spark)
     n = questions.count()
     scored = _articles_for_scoring(articles, with_bound)
     chunks = max(1, -(-n // max_questions))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.operators import answer, context, embed, ingest, intent, recent, search, trends
+from warta.operators import answer, cells, context, embed, ingest, intent, recent, search, trends
 from warta.plans import batch, service
 from warta.schemas import ARTICLE_FIELDS, RAW_FIELDS
 from warta.sources import feeds
@@ -402,3 +402,21 @@ def ingest_feed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse, _ = _stores(spark, tables_dir, "feed-ingest")
     t = NewsTables(spark, tables_dir)
     return batch.ingest_feed_payloads(t.rss_payloads, t.gdelt_payloads, t.raw_articles, warehouse)
+
+
+# Vector cells and approximate search -------------------------------------------
+
+
+def build_vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored vector with its spherical k-means cell and cosine to that cell's centroid."""
+    vectors = NewsTables(spark, tables_dir).article_vectors
+    return cells.build_vector_cells(vectors).assign(vectors)
+
+
+def semantic_search_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-5 per question vector found by probing the nearest vector cells only."""
+    t = NewsTables(spark, tables_dir)
+    vectors = t.article_vectors
+    index = cells.build_vector_cells(vectors)
+    assignments = index.assign(vectors).checkpoint(eager=True)
+    return cells.semantic_search_approx(t.question_vectors, vectors, index, assignments)
