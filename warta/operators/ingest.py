@@ -28,7 +28,7 @@ SURVIVOR_ORDER = ["published_at", "title", "source", "summary", "language"]
 MIN_TITLE_CODE_POINTS = 11
 
 
-def _survivor_key(extra: list[str] = ()) -> Column:
+def survivor_key(extra: list[str] = ()) -> Column:
     """Struct whose minimum is the survivor: NULL flags put NULLs last."""
     parts: list[Column] = []
     for c in SURVIVOR_ORDER:
@@ -47,7 +47,7 @@ def _survivors(raw: DataFrame, extra: list[str] = ()) -> DataFrame:
     cols = [*RAW_FIELDS, *[c for c in extra if c not in RAW_FIELDS]]
     return (
         raw.groupBy("url")
-        .agg(F.min(_survivor_key(extra)).alias("s"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min(survivor_key(extra)).alias("s"), F.count(F.lit(1)).alias("copies"))
         .select(*[F.col(f"s.{c}").alias(c) for c in cols], "copies")
     )
 

@@ -2,14 +2,16 @@
 
 A warehouse is a stored snapshot of ``fact_articles`` (any Parquet table,
 read-only) plus an append layer under the warehouse folder. Appends write new
-files to that layer, partitioned by ``published_date``; nothing is copied or
+files to that layer, partitioned by publish month; nothing is copied or
 rewritten, and readers see the union of both. URL is the real key: an
 append skips every URL already stored (NULL matching NULL), so the first
 stored copy of a URL wins and re-appending a batch adds nothing.
 
-The daily trends table lives in the same folder, partitioned by
-``published_date``: a full refresh replaces it, a merge rewrites only the
-dates an append touched (dynamic partition overwrite).
+The daily trends table lives in the same folder, also partitioned by
+publish month (a partition holds a month of daily rows, so a year is twelve
+folders rather than 365): a full refresh replaces it, a merge recounts the
+months whose dates an append touched and overwrites only those partitions
+(dynamic partition overwrite).
 """
 
 from __future__ import annotations
@@ -18,11 +20,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from warta.operators import ingest, trends
 from warta.schemas import ARTICLE_FIELDS, DAILY_TRENDS, FACT_ARTICLE, FACT_FIELDS
 
 TREND_FIELDS = [f.name for f in DAILY_TRENDS.fields]
+MONTH = "published_month"
+
+
+def publish_month(date_col: str = "published_date") -> F.Column:
+    """Partition value of a publish date: ``yyyy-MM``, NULL for a NULL date."""
+    return F.date_format(F.col(date_col), "yyyy-MM")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,7 +68,8 @@ class Warehouse:
         return f"{self.root}/ingest_rejects"
 
     def appended(self) -> DataFrame:
-        return read_or_empty(self.spark, self.appended_path, FACT_ARTICLE).select(*FACT_FIELDS)
+        schema = T.StructType([*FACT_ARTICLE.fields, T.StructField(MONTH, T.StringType())])
+        return read_or_empty(self.spark, self.appended_path, schema).select(*FACT_FIELDS)
 
     def fact(self) -> DataFrame:
         """Every stored article: the snapshot rows and the appended rows."""
@@ -85,33 +95,39 @@ class Warehouse:
         """
         created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         fresh = self.new_rows(cleaned.select(*ARTICLE_FIELDS)).checkpoint(eager=True)
-        rows = ingest.to_fact_articles(fresh, created_at)
-        rows.write.mode("append").partitionBy("published_date").parquet(self.appended_path)
+        rows = ingest.to_fact_articles(fresh, created_at).withColumn(MONTH, publish_month())
+        rows.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(self.appended_path)
         return fresh
 
     def write_rejects(self, rejects: DataFrame) -> None:
         rejects.write.mode("append").parquet(self.rejects_path)
 
     def daily_trends(self) -> DataFrame:
-        return read_or_empty(self.spark, self.trends_path, DAILY_TRENDS).select(*TREND_FIELDS)
+        schema = T.StructType([*DAILY_TRENDS.fields, T.StructField(MONTH, T.StringType())])
+        return read_or_empty(self.spark, self.trends_path, schema).select(*TREND_FIELDS)
+
+    def _write_trends(self, daily: DataFrame, mode: str, dynamic: bool) -> None:
+        writer = daily.withColumn(MONTH, publish_month()).repartition(MONTH).write.mode(mode)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(MONTH).parquet(self.trends_path)
 
     def overwrite_daily_trends(self) -> DataFrame:
         """Replace the whole daily trends table with a fresh aggregate; returns it read back."""
-        fresh = trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS)
-        fresh.write.mode("overwrite").partitionBy("published_date").parquet(self.trends_path)
+        self._write_trends(trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS), "overwrite", False)
         return self.daily_trends()
 
     def merge_daily_trends(self, appended: DataFrame) -> DataFrame:
-        """Recount only the dates the appended rows touch (NULL included); keep all other days."""
-        touched = appended.select(F.col("published_date").alias("touched_date")).distinct()
+        """Recount only the dates the given rows touch (NULL included); keep all other days.
+
+        Pass the appended rows, or every row a batch tried to append: dates of
+        rows that turned out to be stored already are recounted too, which
+        heals a table left stale by a crash between the two writes.
+        """
+        touched = appended.select(publish_month().alias("touched_month")).distinct()
         fact = self.fact()
-        recount = trends.daily_entity_trends(
-            fact.join(touched, fact["published_date"].eqNullSafe(touched["touched_date"]), "left_semi")
-        ).select(*TREND_FIELDS)
-        (
-            recount.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("published_date")
-            .parquet(self.trends_path)
+        in_touched = fact.join(
+            F.broadcast(touched), publish_month().eqNullSafe(touched["touched_month"]), "left_semi"
         )
+        self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS), "overwrite", True)
         return self.daily_trends()
