@@ -32,6 +32,7 @@ DEFAULT_K = 5
 MAX_BROADCAST_QUESTIONS = 50_000
 QUESTION_BLOCK = 1024
 NO_DATE = np.iinfo(np.int32).min
+_ARROW_TYPES = {T.StringType: pa.string(), T.DateType: pa.date32(), T.DoubleType: pa.float64(), T.LongType: pa.int64()}
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -125,14 +126,19 @@ class _RunningTopK:
         self.index[rows, :width] = i
 
 
-def _score_partitions(chunk, k: int, with_bound: bool):
-    """mapInArrow function: local top-k candidates of one sorted article partition."""
+def _score_partitions(chunk, k: int, with_bound: bool, carry: list[str], out_schema: pa.Schema):
+    """mapInArrow function: local top-k candidates of one sorted article partition.
+
+    ``carry`` names article columns passed through to the candidates, so the
+    caller needs no join back to the collection.
+    """
 
     def run(batches):
         qid, q, bound = chunk.value
         qn = np.linalg.norm(q, axis=1) if len(q) else np.zeros(0)
         top = _RunningTopK(len(qid), k)
         urls: list[pa.Array] = []
+        carried: dict[str, list[pa.Array]] = {c: [] for c in carry}
         base = 0
         for batch in batches:
             if batch.num_rows == 0:
@@ -150,32 +156,32 @@ def _score_partitions(chunk, k: int, with_bound: bool):
                     score = np.where(eligible, score, -np.inf)
                 top.offer(rows, score, cos, base)
             urls.append(batch.column("url"))
+            for c in carry:
+                carried[c].append(batch.column(c))
             base += batch.num_rows
         if not urls or len(qid) == 0:
             return
-        all_urls = pa.concat_arrays(
-            [u.combine_chunks() if isinstance(u, pa.ChunkedArray) else u for u in urls]
-        )
         keep = np.isfinite(top.score) & (top.index >= 0)
         rows, cols = np.nonzero(keep)
         if len(rows) == 0:
             return
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(qid[rows], pa.int64()),
-                all_urls.take(pa.array(top.index[rows, cols])),
-                pa.array(top.cosine[rows, cols], pa.float64()),
-                pa.array(top.score[rows, cols], pa.float64()),
-            ],
-            schema=pa.schema(
-                [("question_id", pa.int64()), ("url", pa.string()),
-                 ("cosine", pa.float64()), ("rank_score", pa.float64())]
-            ),
-        )
+        picks = pa.array(top.index[rows, cols])
+        arrays = [
+            pa.array(qid[rows], pa.int64()),
+            _concat(urls).take(picks),
+            pa.array(top.cosine[rows, cols], pa.float64()),
+            pa.array(top.score[rows, cols], pa.float64()),
+        ]
+        arrays += [_concat(carried[c]).take(picks) for c in carry]
+        yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
     return run
 
 
+def _concat(parts: list) -> pa.Array:
+    return pa.concat_arrays([p.combine_chunks() if isinstance(p, pa.ChunkedArray) else p for p in parts])
+
+
 def _collect_chunk(questions: DataFrame, with_bound: bool):
     cols = ["question_id", "embedding"] + (["bound_day"] if with_bound else [])
     table = questions.select(*cols).toArrow()
@@ -189,9 +195,9 @@ def _collect_chunk(questions: DataFrame, with_bound: bool):
     return qid, q, bound
 
 
-def _articles_for_scoring(articles: DataFrame, with_bound: bool) -> DataFrame:
+def _articles_for_scoring(articles: DataFrame, with_bound: bool, carry: list[str]) -> DataFrame:
     spark = articles.sparkSession
-    cols = [F.col("url"), F.col("embedding")]
+    cols = [F.col("url"), F.col("embedding")] + [F.col(c) for c in carry]
     if with_bound:
         cols.append(F.unix_date("published_date").alias("day"))
     scan = articles.select(*cols)
@@ -207,12 +213,22 @@ def top_k_candidates(
     k: int = DEFAULT_K,
     with_bound: bool = False,
     max_questions: int = MAX_BROADCAST_QUESTIONS,
+    carry: list[str] = (),
 ) -> DataFrame:
-    """Per question and article partition, the k best candidates (unranked)."""
+    """Per question and article partition, the k best candidates (unranked).
+
+    ``carry`` names article columns to pass through with each candidate.
+    """
     spark = questions.sparkSession
     ensure_on_workers(spark)
+    carry = list(carry)
     n = questions.count()
-    scored = _articles_for_scoring(articles, with_bound)
+    scored = _articles_for_scoring(articles, with_bound, carry)
+    out_schema = T.StructType([*CANDIDATE_SCHEMA.fields, *[scored.schema[c] for c in carry]])
+    arrow_schema = pa.schema(
+        [("question_id", pa.int64()), ("url", pa.string()), ("cosine", pa.float64()), ("rank_score", pa.float64())]
+        + [(c, _ARROW_TYPES[type(scored.schema[c].dataType)]) for c in carry]
+    )
     chunks = max(1, -(-n // max_questions))
     parts = []
     for c in range(chunks):
@@ -223,9 +239,9 @@ def top_k_candidates(
         if len(data[0]) == 0:
             continue
         chunk = spark.sparkContext.broadcast(data)
-        parts.append(scored.mapInArrow(_score_partitions(chunk, k, with_bound), CANDIDATE_SCHEMA))
+        parts.append(scored.mapInArrow(_score_partitions(chunk, k, with_bound, carry, arrow_schema), out_schema))
     if not parts:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+        return spark.createDataFrame([], out_schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -233,12 +249,13 @@ def top_k_candidates(
 
 
 def rank_candidates(candidates: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """Final ranks 1..k per question from the partitions' candidates."""
+    """Final ranks 1..k per question from the partitions' candidates (carried columns kept)."""
     order = Window.partitionBy("question_id").orderBy(F.desc("rank_score"), F.asc("url"))
+    extra = [c for c in candidates.columns if c not in ("question_id", "url", "cosine", "rank_score")]
     return (
         candidates.withColumn("rank", F.row_number().over(order))
         .filter(F.col("rank") <= k)
-        .select("question_id", F.col("rank").cast("int").alias("rank"), "url", "cosine")
+        .select("question_id", F.col("rank").cast("int").alias("rank"), "url", "cosine", *extra)
     )
 
 
@@ -269,8 +286,41 @@ def semantic_search_since(
     return rank_candidates(cands, k)
 
 
+SNIPPET_CHARS = 200
+HIT_METADATA = ["title", "source", "published_date", "snippet"]
+
+
+def with_hit_metadata(article_vectors: DataFrame) -> DataFrame:
+    """The collection with the metadata a rendered hit needs (snippet cut before scoring)."""
+    return article_vectors.withColumn("snippet", F.substring("document", 1, SNIPPET_CHARS))
+
+
+def search_with_metadata(question_vectors: DataFrame, article_vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k hits carrying their stored metadata through the scoring pass (no join back)."""
+    cands = top_k_candidates(question_vectors, with_hit_metadata(article_vectors), k, carry=HIT_METADATA)
+    return rank_candidates(cands, k)
+
+
+def shape_hits(hits: DataFrame) -> DataFrame:
+    """Hits with metadata shaped for display: text date, 3-place score."""
+    return hits.select(
+        "question_id",
+        "rank",
+        "title",
+        "source",
+        F.coalesce(F.date_format("published_date", "yyyy-MM-dd"), F.lit("")).alias("date"),
+        "url",
+        F.round("cosine", 3).alias("relevance_score"),
+        "snippet",
+    )
+
+
 def format_search_hits(hits: DataFrame, article_vectors: DataFrame) -> DataFrame:
-    """Hits with stored metadata, a 3-place score and a 200-code-point snippet."""
+    """Hits joined to stored metadata, a 3-place score and a 200-code-point snippet.
+
+    :func:`search_with_metadata` followed by :func:`shape_hits` gives the same
+    rows without the join.
+    """
     meta = article_vectors.select("url", "title", "source", "published_date", "document")
     return hits.join(meta, "url", "left").select(
         "question_id",

@@ -171,8 +171,7 @@ def semantic_search_since(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-5 hits with stored metadata, a 3-place score and a 200-character snippet."""
     t = NewsTables(spark, tables_dir)
-    hits = search.semantic_search(t.question_vectors, t.article_vectors)
-    return search.format_search_hits(hits, t.article_vectors)
+    return service.formatted_hits(t.question_vectors, t.article_vectors)
 
 
 def mean_search_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:

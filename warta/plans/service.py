@@ -23,8 +23,8 @@ ANSWER_HITS = 5
 
 
 def formatted_hits(question_vectors: DataFrame, article_vectors: DataFrame, k: int = ANSWER_HITS) -> DataFrame:
-    hits = search.semantic_search(question_vectors, article_vectors, k)
-    return search.format_search_hits(hits, article_vectors)
+    """Top-k hits shaped for display, metadata carried through the scoring pass."""
+    return search.shape_hits(search.search_with_metadata(question_vectors, article_vectors, k))
 
 
 def routed_context(
