@@ -49,6 +49,19 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _in_months(months: list[str | None]) -> F.Column:
+    """Publish dates inside the given ``yyyy-MM`` months (NULL for the NULL date), as
+    date ranges that Parquet scans can push down."""
+    cond = F.lit(False)
+    for m in months:
+        if m is None:
+            cond = cond | F.col("published_date").isNull()
+            continue
+        start = F.to_date(F.lit(m + "-01"))
+        cond = cond | ((F.col("published_date") >= start) & (F.col("published_date") < F.add_months(start, 1)))
+    return cond
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
         self.spark = spark
@@ -82,9 +95,17 @@ class Warehouse:
         return out
 
     def new_rows(self, cleaned: DataFrame) -> DataFrame:
-        """Cleaned rows whose URL is not stored yet; a NULL URL counts as stored once any is."""
-        stored = self.fact().select(F.col("url").alias("stored_url")).distinct()
-        return cleaned.join(stored, cleaned["url"].eqNullSafe(stored["stored_url"]), "left_anti")
+        """Cleaned rows whose URL is not stored yet; a NULL URL counts as stored once any is.
+
+        The stored URLs are first narrowed to those the batch carries (a
+        semi-join whose small side, the batch's distinct URLs, adaptive
+        execution broadcasts), so the warehouse's URL column is scanned but
+        never shuffled whole.
+        """
+        batch_urls = cleaned.select(F.col("url").alias("batch_url")).distinct()
+        stored = self.fact().select(F.col("url").alias("stored_url"))
+        seen = stored.join(batch_urls, stored["stored_url"].eqNullSafe(batch_urls["batch_url"]), "left_semi")
+        return cleaned.join(seen, cleaned["url"].eqNullSafe(seen["stored_url"]), "left_anti")
 
     def append_articles(self, cleaned: DataFrame, created_at: dt.datetime | None = None) -> DataFrame:
         """Append the cleaned rows whose URL is new; returns the appended article rows.
@@ -124,10 +145,7 @@ class Warehouse:
         rows that turned out to be stored already are recounted too, which
         heals a table left stale by a crash between the two writes.
         """
-        touched = appended.select(publish_month().alias("touched_month")).distinct()
-        fact = self.fact()
-        in_touched = fact.join(
-            F.broadcast(touched), publish_month().eqNullSafe(touched["touched_month"]), "left_semi"
-        )
+        months = [r[0] for r in appended.select(publish_month().alias("m")).distinct().collect()]
+        in_touched = self.fact().filter(_in_months(months))
         self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS), "overwrite", True)
         return self.daily_trends()
