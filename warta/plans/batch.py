@@ -107,10 +107,9 @@ def embed_new_articles(
     report: RunReport | None = None,
 ) -> DataFrame:
     """Encode and append every warehouse article without a vector; returns the new rows."""
-    new = embed.vectors_for(warehouse.fact(), collection.urls(), encoder_factory).checkpoint(eager=True)
-    added = collection.append(new)
+    new = collection.append(embed.vectors_for(warehouse.fact(), collection.urls(), encoder_factory))
     if report is not None:
-        report.vectors_added = added
+        report.vectors_added = new.count()
     return new
 
 

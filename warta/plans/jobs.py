@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from warta.operators import answer, cells, context, embed, ingest, intent, recent, search, trends
 from warta.plans import batch, service
-from warta.schemas import ARTICLE_FIELDS, RAW_FIELDS
+from warta.schemas import ARTICLE_FIELDS, ARTICLE_VECTOR, RAW_FIELDS
 from warta.sources import feeds
 from warta.sources.collection import VectorCollection
 from warta.sources.tables import NewsTables, table_path
-from warta.sources.warehouse import Warehouse
+from warta.sources.warehouse import Warehouse, read_or_empty
 from warta.workspace import new_run_dir
 
 
@@ -269,14 +269,18 @@ def trend_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.trend_endpoint(t.trend_requests_as_of(), t.fact_articles)
 
 
+def _collection_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_or_empty(spark, table_path(tables_dir, "article_vectors"), ARTICLE_VECTOR)
+
+
 def health_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Service status and the number of stored documents."""
-    return service.health_endpoint(NewsTables(spark, tables_dir).article_vectors)
+    """Service status and the number of stored documents (0 when the collection is missing)."""
+    return service.health_endpoint(_collection_or_empty(spark, tables_dir))
 
 
 def vector_store_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Name and size of the vector collection."""
-    return service.vector_store_stats(NewsTables(spark, tables_dir).article_vectors)
+    """Name and size of the vector collection (0 documents when it is missing)."""
+    return service.vector_store_stats(_collection_or_empty(spark, tables_dir))
 
 
 # Feeds, embedding and look-ups -----------------------------------------------

@@ -57,13 +57,20 @@ def answer_questions(
     fact: DataFrame,
     generators: Sequence[Generator | None] = (),
 ) -> DataFrame:
-    """Classify, route, prompt and answer every question."""
+    """Classify, route, prompt and answer every question.
+
+    Without configured generators the answer is the fallback column of the
+    same plan; with generators the checkpointed model answers are joined on.
+    """
     routed = routed_context(questions, question_vectors, article_vectors, fact)
-    with_prompt = routed.select(
-        "*", ctx.fill_template(ctx.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context")).alias("prompt")
-    )
-    answers = generate_answers(with_prompt, generators)
-    return routed.join(answers, "question_id").select(
+    if any(g is not None for g in generators):
+        with_prompt = routed.select(
+            "*", ctx.fill_template(ctx.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context")).alias("prompt")
+        )
+        answered = routed.join(generate_answers(with_prompt, generators), "question_id")
+    else:
+        answered = routed.select("*", ctx.fallback_answer_text(F.col("context")).alias("answer"))
+    return answered.select(
         "question_id",
         "query",
         "intent",
@@ -87,6 +94,8 @@ def rag_answers(
         "context",
         ctx.fill_template(ctx.RAG_TEMPLATE, context=F.col("context"), query=F.col("query")).alias("prompt"),
     )
+    if not any(g is not None for g in generators):
+        return with_prompt.select("question_id", "context", ctx.fallback_answer_text(F.col("context")).alias("answer"))
     answers = generate_answers(with_prompt, generators)
     return with_prompt.join(answers, "question_id").select("question_id", "context", "answer")
 

@@ -7,8 +7,10 @@ empty and is created by its first append. Stored vectors are never changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from warta.lexicon import COLLECTION_NAME
 from warta.schemas import ARTICLE_VECTOR, VECTOR_FIELDS
@@ -25,7 +27,8 @@ class VectorCollection:
         self.snapshot = snapshot
 
     def read(self) -> DataFrame:
-        appended = read_or_empty(self.spark, self.path, ARTICLE_VECTOR).select(*VECTOR_FIELDS)
+        schema = T.StructType([*ARTICLE_VECTOR.fields, T.StructField("load", T.StringType())])
+        appended = read_or_empty(self.spark, self.path, schema).select(*VECTOR_FIELDS)
         if not self.snapshot:
             return appended
         return self.spark.read.parquet(self.snapshot).select(*VECTOR_FIELDS).unionByName(appended)
@@ -33,9 +36,12 @@ class VectorCollection:
     def urls(self) -> DataFrame:
         return self.read().select("url")
 
-    def append(self, rows: DataFrame) -> int:
-        """Append vector rows; returns how many were written (0 when none)."""
-        counted = Observation("appended_vectors")
-        observed = rows.select(*VECTOR_FIELDS).observe(counted, F.count(F.lit(1)).alias("added"))
-        observed.write.mode("append").parquet(self.path)
-        return int(counted.get.get("added", 0) or 0)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Append vector rows as one new load folder; returns the rows as written.
+
+        Each append is its own ``load=<id>`` partition, so the written rows can
+        be read back exactly without keeping another copy of them.
+        """
+        load = uuid.uuid4().hex
+        rows.select(*VECTOR_FIELDS).write.mode("append").parquet(f"{self.path}/load={load}")
+        return self.spark.read.schema(ARTICLE_VECTOR).parquet(f"{self.path}/load={load}").select(*VECTOR_FIELDS)

@@ -17,6 +17,7 @@ months whose dates an append touched and overwrites only those partitions
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +81,12 @@ class Warehouse:
     def rejects_path(self) -> str:
         return f"{self.root}/ingest_rejects"
 
+    _appended_schema = T.StructType(
+        [*FACT_ARTICLE.fields, T.StructField("load", T.StringType()), T.StructField(MONTH, T.StringType())]
+    )
+
     def appended(self) -> DataFrame:
-        schema = T.StructType([*FACT_ARTICLE.fields, T.StructField(MONTH, T.StringType())])
-        return read_or_empty(self.spark, self.appended_path, schema).select(*FACT_FIELDS)
+        return read_or_empty(self.spark, self.appended_path, self._appended_schema).select(*FACT_FIELDS)
 
     def fact(self) -> DataFrame:
         """Every stored article: the snapshot rows and the appended rows."""
@@ -110,15 +114,16 @@ class Warehouse:
     def append_articles(self, cleaned: DataFrame, created_at: dt.datetime | None = None) -> DataFrame:
         """Append the cleaned rows whose URL is new; returns the appended article rows.
 
-        The new rows are checkpointed before the write, so the returned frame
-        is exactly what was written, not a recomputation against the updated
-        warehouse.
+        Each append is its own ``load=<id>`` folder and the returned frame reads
+        that folder back, so it is exactly what was written, not a
+        recomputation against the updated warehouse.
         """
         created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        fresh = self.new_rows(cleaned.select(*ARTICLE_FIELDS)).checkpoint(eager=True)
+        fresh = self.new_rows(cleaned.select(*ARTICLE_FIELDS))
         rows = ingest.to_fact_articles(fresh, created_at).withColumn(MONTH, publish_month())
-        rows.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(self.appended_path)
-        return fresh
+        load = f"{self.appended_path}/load={uuid.uuid4().hex}"
+        rows.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(load)
+        return read_or_empty(self.spark, load, self._appended_schema).select(*ARTICLE_FIELDS)
 
     def write_rejects(self, rejects: DataFrame) -> None:
         rejects.write.mode("append").parquet(self.rejects_path)
