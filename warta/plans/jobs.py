@@ -423,3 +423,26 @@ def semantic_search_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = cells.build_vector_cells(vectors)
     assignments = index.assign(vectors).checkpoint(eager=True)
     return cells.semantic_search_approx(t.question_vectors, vectors, index, assignments)
+
+
+# Reports -----------------------------------------------------------------------
+
+
+def ingest_rejects_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and reason: how many landed rows ingestion drops."""
+    rejects = ingest.ingest_rejects(NewsTables(spark, tables_dir).raw_articles)
+    return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def search_recall_by_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean recall of the approximate search against exact search, per number of probed cells."""
+    t = NewsTables(spark, tables_dir)
+    vectors = t.article_vectors
+    index = cells.build_vector_cells(vectors)
+    assignments = index.assign(vectors).checkpoint(eager=True)
+    exact = search.semantic_search(t.question_vectors, vectors).checkpoint(eager=True)
+    probes = sorted({p for p in (1, 2, 4, 8, 16, 32) if p <= len(index.centroids)} | {len(index.centroids)})
+    runs = {
+        p: cells.semantic_search_approx(t.question_vectors, vectors, index, assignments, n_probe=p) for p in probes
+    }
+    return cells.recall_by_probes(exact, runs, len(index.centroids))
