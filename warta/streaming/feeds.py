@@ -75,7 +75,7 @@ def streaming_feed_parse(
     news_search_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_trigger: int = 16,
+    files_per_trigger: int = 64,
 ) -> DataFrame:
     """Parse every landed payload not yet parsed; returns all parsed rows landed so far."""
     queries = [

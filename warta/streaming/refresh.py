@@ -36,7 +36,7 @@ from warta.schemas import ARTICLE_FIELDS, LANDED_RAW_ARTICLE
 from warta.sources.collection import VectorCollection
 from warta.sources.warehouse import Warehouse
 
-DEFAULT_FILES_PER_TRIGGER = 32
+DEFAULT_FILES_PER_TRIGGER = 64
 
 
 def clean_per_file(raw: DataFrame) -> DataFrame:
