@@ -1,4 +1,4 @@
-"""Small frames built by the tests."""
+"""Small frames built by the tests; every title, URL and question in them is made up."""
 
 import datetime as dt
 

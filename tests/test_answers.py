@@ -9,6 +9,7 @@ from warta.schemas import ARTICLE_VECTOR
 
 
 def _store(spark):
+    # Made-up collection and warehouse rows for the test.
     arts = spark.createDataFrame(
         [("https://x/1", [1.0, 0.0], "passage: IHSG naik. ringkas", "src", dt.date(2026, 9, 30), "IHSG naik lagi")],
         ARTICLE_VECTOR,

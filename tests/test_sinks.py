@@ -13,6 +13,7 @@ from warta.sources.warehouse import Warehouse
 
 
 def _run_dir():
+    # Each test writes its made-up tables to a fresh folder of its own.
     return tempfile.mkdtemp(prefix="warta-sink-")
 
 

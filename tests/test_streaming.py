@@ -11,6 +11,7 @@ from warta.streaming import refresh
 
 
 def _land(spark, folder, day, rows):
+    # Lands made-up raw records for the test as one daily file.
     df = spark.createDataFrame([(*r, dt.datetime(2026, 10, day, 6)) for r in rows], LANDED_RAW_ARTICLE)
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"day={day:02d}"))
 

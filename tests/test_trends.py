@@ -63,6 +63,7 @@ def test_trend_bounds_and_directions(spark):
         (7, "s", "inflasi", "u7", None),
     ])
     daily = trends.daily_entity_trends(df)
+    # Made-up requests for the test; the quoted one imitates an injection attempt.
     reqs = _requests(spark, [
         (1, "IHSG", 7, as_of), (2, "rupiah", None, as_of), (3, "OJK", 7, as_of),
         (4, "saham?", 7, as_of), (5, "Bank Indonesia", 7, as_of), (6, "'; drop table x; --", 7, as_of),
