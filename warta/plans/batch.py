@@ -50,11 +50,14 @@ def ingest_batch(
     created_at: dt.datetime | None = None,
     report: RunReport | None = None,
     keep_rejects: bool = True,
+    kept: list | None = None,
 ) -> DataFrame:
     """Clean one landed batch, append its new URLs, quarantine the rejects.
 
     Returns the appended article rows. Batch counts are gathered with an
-    ``Observation`` on the same pass that cleans the rows.
+    ``Observation`` on the same pass that cleans the rows. When ``kept`` is a
+    list, the cleaned batch (every kept URL, stored before or not) is
+    checkpointed and added to it.
     """
     counts = Observation("ingestion")
     per_url = ingest._survivors(raw).observe(
@@ -68,6 +71,9 @@ def ingest_batch(
         .filter(ingest.good_title(F.col("title")))
         .select(*ARTICLE_FIELDS)
     )
+    if kept is not None:
+        cleaned = cleaned.checkpoint(eager=True)
+        kept.append(cleaned)
     appended = warehouse.append_articles(cleaned, created_at)
     if report is not None:
         c = counts.get

@@ -42,7 +42,19 @@ def filter_title_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed batch cleaned into warehouse rows (dedup, date, title filter, project)."""
+    """The landed batch cleaned into warehouse rows (dedup, date, title filter, project).
+
+    The job also appends the new URLs to the warehouse, quarantines the
+    rejects and reports the batch counts; it returns every kept row.
+    """
+    warehouse, _ = _stores(spark, tables_dir, "ingest")
+    kept: list = []
+    batch.ingest_batch(NewsTables(spark, tables_dir).raw_articles, warehouse, report=batch.RunReport(), kept=kept)
+    return kept[0]
+
+
+def clean_landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning steps of ingestion alone, with nothing written."""
     return ingest.clean_articles(NewsTables(spark, tables_dir).raw_articles)
 
 
@@ -52,8 +64,10 @@ def ingestion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows that ingestion drops, with the reason."""
-    return ingest.ingest_rejects(NewsTables(spark, tables_dir).raw_articles)
+    """Raw rows that ingestion drops, with the reason, written beside the warehouse and read back."""
+    warehouse, _ = _stores(spark, tables_dir, "rejects")
+    warehouse.write_rejects(ingest.ingest_rejects(NewsTables(spark, tables_dir).raw_articles))
+    return warehouse.rejects()
 
 
 def to_fact_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

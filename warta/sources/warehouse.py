@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from warta.operators import ingest, trends
-from warta.schemas import ARTICLE_FIELDS, DAILY_TRENDS, FACT_ARTICLE, FACT_FIELDS
+from warta.schemas import ARTICLE_FIELDS, DAILY_TRENDS, FACT_ARTICLE, FACT_FIELDS, LANDED_RAW_ARTICLE
 
 TREND_FIELDS = [f.name for f in DAILY_TRENDS.fields]
 MONTH = "published_month"
@@ -128,6 +128,10 @@ class Warehouse:
     def write_rejects(self, rejects: DataFrame) -> None:
         rejects.write.mode("append").parquet(self.rejects_path)
 
+    def rejects(self) -> DataFrame:
+        schema = T.StructType([*LANDED_RAW_ARTICLE.fields, T.StructField("reason", T.StringType())])
+        return read_or_empty(self.spark, self.rejects_path, schema)
+
     def daily_trends(self) -> DataFrame:
         schema = T.StructType([*DAILY_TRENDS.fields, T.StructField(MONTH, T.StringType())])
         return read_or_empty(self.spark, self.trends_path, schema).select(*TREND_FIELDS)
