@@ -31,6 +31,10 @@ from warta.shipping import ensure_on_workers
 DEFAULT_K = 5
 MAX_BROADCAST_QUESTIONS = 50_000
 QUESTION_BLOCK = 1024
+# Each scoring task emits k candidates per question, so the article splits
+# are coalesced to at most this many tasks per core: the candidate shuffle
+# then grows with the cluster, not with the size of the collection.
+SCORING_TASKS_PER_CORE = 2
 NO_DATE = np.iinfo(np.int32).min
 _ARROW_TYPES = {T.StringType: pa.string(), T.DateType: pa.date32(), T.DoubleType: pa.float64(), T.LongType: pa.int64()}
 
@@ -202,8 +206,11 @@ def _articles_for_scoring(articles: DataFrame, with_bound: bool, carry: list[str
         cols.append(F.unix_date("published_date").alias("day"))
     scan = articles.select(*cols)
     parallelism = spark.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < parallelism:
+    splits = scan.rdd.getNumPartitions()
+    if splits < parallelism:
         scan = scan.repartition(parallelism)
+    elif splits > SCORING_TASKS_PER_CORE * parallelism:
+        scan = scan.coalesce(SCORING_TASKS_PER_CORE * parallelism)
     return scan.sortWithinPartitions("url")
 
 

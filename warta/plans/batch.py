@@ -111,9 +111,20 @@ def embed_new_articles(
     collection: VectorCollection,
     encoder_factory: embed.EncoderFactory = embed.HashingEncoder,
     report: RunReport | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """Encode and append every warehouse article without a vector; returns the new rows."""
-    new = collection.append(embed.vectors_for(warehouse.fact(), collection.urls(), encoder_factory))
+    """Encode and append warehouse articles without a vector; returns the new rows.
+
+    With ``among`` (a frame with a ``url`` column) only those URLs are
+    considered, which keeps a micro-batch from scanning the whole warehouse;
+    without it every stored article is, which heals any earlier crash.
+    """
+    fact, urls = warehouse.fact(), collection.urls()
+    if among is not None:
+        wanted = among.select(F.col("url").alias("wanted_url")).distinct()
+        fact = fact.join(wanted, fact["url"] == wanted["wanted_url"], "left_semi")
+        urls = urls.join(wanted, urls["url"] == wanted["wanted_url"], "left_semi")
+    new = collection.append(embed.vectors_for(fact, urls, encoder_factory))
     if report is not None:
         report.vectors_added = new.count()
     return new

@@ -12,8 +12,11 @@ resumes without losing or repeating a file, and hands each micro-batch to
 2. append those rows to the warehouse;
 3. recount the daily trends of the dates the batch's rows touch (all of
    them, not only the appended ones, so a replay heals the trends too);
-4. encode and append every stored article that has no vector yet, which
-   also heals a crash between the warehouse write and the vector write.
+4. encode and append the batch's stored articles that have no vector yet;
+   a batch interrupted between the warehouse write and the vector write is
+   replayed on restart with the same files, so this heals the gap without
+   scanning the whole warehouse every batch (gaps older than the run are
+   swept once when the job starts).
 
 A micro-batch may carry several files; step 1 keeps the per-file semantics,
 so the result equals processing the files one at a time, and the state is
@@ -72,7 +75,7 @@ def refresh_batch(
         appended = warehouse.append_articles(cleaned, created_at)
         warehouse.merge_daily_trends(cleaned)
         if collection is not None:
-            batch_jobs.embed_new_articles(warehouse, collection, encoder_factory)
+            batch_jobs.embed_new_articles(warehouse, collection, encoder_factory, among=cleaned)
         return appended
     finally:
         cleaned.unpersist()
@@ -90,10 +93,14 @@ def incremental_refresh(
     """Process every landed file not yet processed, then stop (``availableNow``).
 
     The daily trends table is built in full first when it does not exist yet,
-    so each batch only has to recount the dates it touches.
+    so each batch only has to recount the dates it touches, and every stored
+    article still lacking a vector is embedded once before the first batch,
+    so each batch only has to look at its own URLs.
     """
     if warehouse.daily_trends().isEmpty():
         warehouse.overwrite_daily_trends()
+    if collection is not None:
+        batch_jobs.embed_new_articles(warehouse, collection, encoder_factory)
     stream = (
         spark.readStream.schema(LANDED_RAW_ARTICLE)
         .option("maxFilesPerTrigger", files_per_trigger)
