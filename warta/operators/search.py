@@ -266,10 +266,32 @@ def rank_candidates(candidates: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
+def distinct_vectors(question_vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct question vectors, each under its smallest question id, and the id mapping.
+
+    Identical vectors rank the collection identically, so a search over the
+    distinct ones answers every question; repeated popular questions are
+    scored once.
+    """
+    reps = question_vectors.groupBy("embedding").agg(F.min("question_id").alias("vector_id"))
+    mapping = question_vectors.join(reps, "embedding").select("question_id", "vector_id")
+    return reps.select(F.col("vector_id").alias("question_id"), "embedding"), mapping
+
+
+def fan_out(hits: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Hits of representative vectors copied to every question sharing the vector."""
+    return (
+        hits.withColumnRenamed("question_id", "vector_id")
+        .join(mapping, "vector_id")
+        .select("question_id", *[c for c in hits.columns if c != "question_id"])
+    )
+
+
 def semantic_search(question_vectors: DataFrame, article_vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top-k articles per question vector by exact cosine similarity."""
-    cands = top_k_candidates(question_vectors, article_vectors, k)
-    return rank_candidates(cands, k)
+    reps, mapping = distinct_vectors(question_vectors)
+    cands = top_k_candidates(reps, article_vectors, k)
+    return fan_out(rank_candidates(cands, k), mapping)
 
 
 def semantic_search_since(
@@ -304,8 +326,9 @@ def with_hit_metadata(article_vectors: DataFrame) -> DataFrame:
 
 def search_with_metadata(question_vectors: DataFrame, article_vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top-k hits carrying their stored metadata through the scoring pass (no join back)."""
-    cands = top_k_candidates(question_vectors, with_hit_metadata(article_vectors), k, carry=HIT_METADATA)
-    return rank_candidates(cands, k)
+    reps, mapping = distinct_vectors(question_vectors)
+    cands = top_k_candidates(reps, with_hit_metadata(article_vectors), k, carry=HIT_METADATA)
+    return fan_out(rank_candidates(cands, k), mapping)
 
 
 def shape_hits(hits: DataFrame) -> DataFrame:
