@@ -116,13 +116,18 @@ class Warehouse:
 
         Each append is its own ``load=<id>`` folder and the returned frame reads
         that folder back, so it is exactly what was written, not a
-        recomputation against the updated warehouse.
+        recomputation against the updated warehouse. The batch is persisted
+        while it is compared and written, since the plan reads it three times.
         """
         created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        fresh = self.new_rows(cleaned.select(*ARTICLE_FIELDS))
-        rows = ingest.to_fact_articles(fresh, created_at).withColumn(MONTH, publish_month())
-        load = f"{self.appended_path}/load={uuid.uuid4().hex}"
-        rows.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(load)
+        batch = cleaned.select(*ARTICLE_FIELDS).persist()
+        try:
+            fresh = self.new_rows(batch)
+            rows = ingest.to_fact_articles(fresh, created_at).withColumn(MONTH, publish_month())
+            load = f"{self.appended_path}/load={uuid.uuid4().hex}"
+            rows.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(load)
+        finally:
+            batch.unpersist()
         return read_or_empty(self.spark, load, self._appended_schema).select(*ARTICLE_FIELDS)
 
     def write_rejects(self, rejects: DataFrame) -> None:

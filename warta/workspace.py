@@ -8,18 +8,26 @@ removes anything it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``, shared by
+    all executors) and its absence is an error. A local-mode session runs on
+    one machine, so there a fresh local folder is set when none is configured.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="warta-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
