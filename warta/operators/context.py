@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from warta.functions.text import score_text
 from warta.lexicon import DEFAULT_TREND_DAYS
-from warta.operators.intent import intent_column, query_entity
+from warta.operators.intent import query_entity, with_intent
 from warta.operators.trends import entity_trend
 
 NO_SEARCH_RESULT = "Tidak ada artikel yang relevan ditemukan."
@@ -145,12 +145,13 @@ def route_questions(
     topic digest (the same three hits twice, as the service renders them).
     Anything else: the topic digest. One search serves every route.
     """
-    q = questions.select(
-        "question_id",
-        "query",
-        intent_column(F.col("query")).alias("intent"),
-        query_entity(F.col("query")).alias("entity"),
-        F.to_date("asked_at").alias("as_of"),
+    q = with_intent(
+        questions.select(
+            "question_id",
+            "query",
+            query_entity(F.col("query")).alias("entity"),
+            F.to_date("asked_at").alias("as_of"),
+        )
     )
     trend_requests = q.filter(F.col("intent") == "trend_analysis").select(
         F.col("question_id").alias("request_id"),

@@ -17,7 +17,7 @@ from warta.lexicon import COLLECTION_NAME, DEFAULT_TREND_DAYS
 from warta.operators import context as ctx
 from warta.operators import search, trends
 from warta.operators.answer import Generator, generate_answers
-from warta.operators.intent import intent_column
+from warta.operators.intent import with_intent
 
 ANSWER_HITS = 5
 
@@ -139,4 +139,4 @@ def _count_documents(article_vectors: DataFrame) -> DataFrame:
 
 
 def intent_of(questions: DataFrame) -> DataFrame:
-    return questions.select("question_id", intent_column(F.col("query")).alias("intent"))
+    return with_intent(questions.select("question_id", "query")).select("question_id", "intent")
