@@ -310,9 +310,13 @@ def semantic_search_since(
         "embedding",
         F.unix_date(F.date_sub(F.to_date("asked_at"), since_days)).alias("bound_day"),
     )
+    reps = bounded.groupBy("embedding", "bound_day").agg(F.min("question_id").alias("vector_id"))
+    mapping = bounded.join(reps, ["embedding", "bound_day"]).select("question_id", "vector_id")
     eligible = article_vectors.filter(F.col("published_date").isNotNull())
-    cands = top_k_candidates(bounded, eligible, k, with_bound=True)
-    return rank_candidates(cands, k)
+    cands = top_k_candidates(
+        reps.select(F.col("vector_id").alias("question_id"), "embedding", "bound_day"), eligible, k, with_bound=True
+    )
+    return fan_out(rank_candidates(cands, k), mapping)
 
 
 SNIPPET_CHARS = 200
