@@ -12,6 +12,31 @@ _WORD_GAP = "[ \\t\\n\\r]"
 _LAST_WORD = f"([^ \\t\\n\\r]+){_WORD_GAP}*$"
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def contains_count_sql(column: str, words: list[str]) -> str:
+    """SQL for how many of ``words`` occur in the lower-cased column (NULL read as "").
+
+    Built as one expression string: Spark parses it once, which plans far
+    faster than chaining a Column call per keyword.
+    """
+    text = f"lower(coalesce({sql_column(column)}, ''))"
+    terms = " + ".join(f"int(contains({text}, {sql_string(w)}))" for w in words) or "0"
+    return f"CAST({terms} AS INT)"
+
+
+def mention_flag_sql(column: str, name: str) -> str:
+    """SQL for 1 when the lower-cased column contains the lower-cased name, else 0."""
+    return f"CAST(coalesce(contains(lower({sql_column(column)}), {sql_string(name.lower())}), false) AS INT)"
+
+
 def mentions(text: Column, name: str) -> Column:
     """1 when the lower-cased text contains the lower-cased name, else 0."""
     return F.coalesce(F.lower(text).contains(name.lower()).cast("int"), F.lit(0))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from warta.functions.text import mention_flags, slug_of
+from warta.functions.text import mention_flag_sql, slug_of
 from warta.lexicon import (
     DEFAULT_TREND_DAYS,
     MENTION_COLUMNS,
@@ -27,35 +27,25 @@ ROLLING_ROWS = 7
 ROLLING_DAYS = 7
 
 
+def title_flags(entities: list[str]) -> list:
+    """One 0/1 ``mentions_<slug>`` column per entity, tested on the title."""
+    return [F.expr(mention_flag_sql("title", e)).alias(mention_column(e)) for e in entities]
+
+
 def flag_entity_mentions(fact: DataFrame, entities: list[str] = TRACKED_ENTITIES) -> DataFrame:
     """Per article: one 0/1 ``mentions_<slug>`` column per tracked entity."""
-    return fact.select("id", *mention_flags(F.col("title"), entities))
+    return fact.select("id", *title_flags(entities))
 
 
 def daily_entity_trends(fact: DataFrame, entities: list[str] = TRACKED_ENTITIES) -> DataFrame:
     """Per publish date: article count and the number of titles mentioning each entity."""
-    flags = fact.select("published_date", *mention_flags(F.col("title"), entities))
+    flags = fact.select("published_date", *title_flags(entities))
     return flags.groupBy("published_date").agg(
         F.count(F.lit(1)).alias("total_articles"),
         *[F.sum(mention_column(e)).cast("long").alias(mention_column(e)) for e in entities],
     )
 
 
-def _entity_rows(entities: list[str]) -> Column:
-    """Array of (position, entity, slug, column_name) literals, one per entity."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(e).alias("entity"),
-                F.lit(slug(e)).alias("slug"),
-                F.lit(mention_column(e)).alias("column_name"),
-            )
-            for i, e in enumerate(entities)
-        ]
-    )
-
-
 def daily_entity_mentions_long(
     daily: DataFrame, entities: list[str] = TRACKED_ENTITIES
 ) -> DataFrame:
@@ -80,7 +70,7 @@ def daily_entity_mentions_long(
 
 def entity_totals(fact: DataFrame, entities: list[str] = TRACKED_ENTITIES) -> DataFrame:
     """All-time mentions per entity: (position, column_name, total); 0 on empty input."""
-    sums = fact.select(*mention_flags(F.col("title"), entities)).agg(
+    sums = fact.select(*title_flags(entities)).agg(
         *[F.coalesce(F.sum(mention_column(e)), F.lit(0)).cast("long").alias(mention_column(e))
           for e in entities]
     )
