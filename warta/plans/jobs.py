@@ -44,12 +44,14 @@ def filter_title_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed batch cleaned into warehouse rows (dedup, date, title filter, project).
 
-    The job also appends the new URLs to the warehouse, quarantines the
-    rejects and reports the batch counts; it returns every kept row.
+    The job also appends the new URLs to the warehouse and reports the batch
+    counts; it returns every kept row. Rejects are quarantined by
+    :func:`ingest_rejects` and by the scheduled refresh.
     """
     warehouse, _ = _stores(spark, tables_dir, "ingest")
     kept: list = []
-    batch.ingest_batch(NewsTables(spark, tables_dir).raw_articles, warehouse, report=batch.RunReport(), kept=kept)
+    raw = NewsTables(spark, tables_dir).raw_articles
+    batch.ingest_batch(raw, warehouse, report=batch.RunReport(), keep_rejects=False, kept=kept)
     return kept[0]
 
 
