@@ -138,9 +138,9 @@ def _score_partitions(chunk, k: int, with_bound: bool, carry: list[str], out_sch
     """
 
     def run(batches):
-        qid, q, bound = chunk.value
+        qid, q, bound, row_of = chunk.value
         qn = np.linalg.norm(q, axis=1) if len(q) else np.zeros(0)
-        top = _RunningTopK(len(qid), k)
+        top = _RunningTopK(len(q), k)
         urls: list[pa.Array] = []
         carried: dict[str, list[pa.Array]] = {c: [] for c in carry}
         base = 0
@@ -151,7 +151,7 @@ def _score_partitions(chunk, k: int, with_bound: bool, carry: list[str], out_sch
             an = np.linalg.norm(a, axis=1)
             if with_bound:
                 dates = batch.column("day").fill_null(NO_DATE).to_numpy().astype(np.int64)
-            for start in range(0, len(qid), QUESTION_BLOCK):
+            for start in range(0, len(q), QUESTION_BLOCK):
                 rows = slice(start, start + QUESTION_BLOCK)
                 cos = cosine_matrix(q[rows], qn[rows], a, an)
                 score = np.round(cos, 9)
@@ -165,16 +165,17 @@ def _score_partitions(chunk, k: int, with_bound: bool, carry: list[str], out_sch
             base += batch.num_rows
         if not urls or len(qid) == 0:
             return
-        keep = np.isfinite(top.score) & (top.index >= 0)
+        score, cosine, index = top.score[row_of], top.cosine[row_of], top.index[row_of]
+        keep = np.isfinite(score) & (index >= 0)
         rows, cols = np.nonzero(keep)
         if len(rows) == 0:
             return
-        picks = pa.array(top.index[rows, cols])
+        picks = pa.array(index[rows, cols])
         arrays = [
             pa.array(qid[rows], pa.int64()),
             _concat(urls).take(picks),
-            pa.array(top.cosine[rows, cols], pa.float64()),
-            pa.array(top.score[rows, cols], pa.float64()),
+            pa.array(cosine[rows, cols], pa.float64()),
+            pa.array(score[rows, cols], pa.float64()),
         ]
         arrays += [_concat(carried[c]).take(picks) for c in carry]
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
@@ -187,6 +188,12 @@ def _concat(parts: list) -> pa.Array:
 
 
 def _collect_chunk(questions: DataFrame, with_bound: bool):
+    """Question ids, their distinct vectors (and bounds), and each question's distinct row.
+
+    Questions sharing a vector (and bound) rank the collection identically, so
+    each distinct row is scored once and its candidates are copied to every
+    question that has it when the partition emits.
+    """
     cols = ["question_id", "embedding"] + (["bound_day"] if with_bound else [])
     table = questions.select(*cols).toArrow()
     qid = table.column("question_id").to_numpy()
@@ -196,7 +203,12 @@ def _collect_chunk(questions: DataFrame, with_bound: bool):
         if with_bound
         else None
     )
-    return qid, q, bound
+    if len(qid) == 0:
+        return qid, q, bound, np.zeros(0, dtype=np.int64)
+    key = np.concatenate([q, bound[:, None].astype(np.float64)], axis=1) if with_bound else q
+    _, first, inverse = np.unique(key, axis=0, return_index=True, return_inverse=True)
+    inverse = inverse.reshape(-1)
+    return qid, q[first], (bound[first] if with_bound else None), inverse
 
 
 def _articles_for_scoring(articles: DataFrame, with_bound: bool, carry: list[str]) -> DataFrame:
@@ -266,32 +278,10 @@ def rank_candidates(candidates: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     )
 
 
-def distinct_vectors(question_vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct question vectors, each under its smallest question id, and the id mapping.
-
-    Identical vectors rank the collection identically, so a search over the
-    distinct ones answers every question; repeated popular questions are
-    scored once.
-    """
-    reps = question_vectors.groupBy("embedding").agg(F.min("question_id").alias("vector_id"))
-    mapping = question_vectors.join(reps, "embedding").select("question_id", "vector_id")
-    return reps.select(F.col("vector_id").alias("question_id"), "embedding"), mapping
-
-
-def fan_out(hits: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Hits of representative vectors copied to every question sharing the vector."""
-    return (
-        hits.withColumnRenamed("question_id", "vector_id")
-        .join(mapping, "vector_id")
-        .select("question_id", *[c for c in hits.columns if c != "question_id"])
-    )
-
-
 def semantic_search(question_vectors: DataFrame, article_vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top-k articles per question vector by exact cosine similarity."""
-    reps, mapping = distinct_vectors(question_vectors)
-    cands = top_k_candidates(reps, article_vectors, k)
-    return fan_out(rank_candidates(cands, k), mapping)
+    cands = top_k_candidates(question_vectors, article_vectors, k)
+    return rank_candidates(cands, k)
 
 
 def semantic_search_since(
@@ -310,13 +300,9 @@ def semantic_search_since(
         "embedding",
         F.unix_date(F.date_sub(F.to_date("asked_at"), since_days)).alias("bound_day"),
     )
-    reps = bounded.groupBy("embedding", "bound_day").agg(F.min("question_id").alias("vector_id"))
-    mapping = bounded.join(reps, ["embedding", "bound_day"]).select("question_id", "vector_id")
     eligible = article_vectors.filter(F.col("published_date").isNotNull())
-    cands = top_k_candidates(
-        reps.select(F.col("vector_id").alias("question_id"), "embedding", "bound_day"), eligible, k, with_bound=True
-    )
-    return fan_out(rank_candidates(cands, k), mapping)
+    cands = top_k_candidates(bounded, eligible, k, with_bound=True)
+    return rank_candidates(cands, k)
 
 
 SNIPPET_CHARS = 200
@@ -330,9 +316,8 @@ def with_hit_metadata(article_vectors: DataFrame) -> DataFrame:
 
 def search_with_metadata(question_vectors: DataFrame, article_vectors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top-k hits carrying their stored metadata through the scoring pass (no join back)."""
-    reps, mapping = distinct_vectors(question_vectors)
-    cands = top_k_candidates(reps, with_hit_metadata(article_vectors), k, carry=HIT_METADATA)
-    return fan_out(rank_candidates(cands, k), mapping)
+    cands = top_k_candidates(question_vectors, with_hit_metadata(article_vectors), k, carry=HIT_METADATA)
+    return rank_candidates(cands, k)
 
 
 def shape_hits(hits: DataFrame) -> DataFrame:
