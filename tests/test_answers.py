@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tests.rows import T0, fact, questions
+from tests.rows import fact, questions
 from warta.operators import answer, context
 from warta.plans import service
 from warta.schemas import ARTICLE_VECTOR
