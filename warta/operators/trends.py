@@ -200,6 +200,38 @@ def entity_trend(
     )
 
 
+def daily_entity_cooccurrence(fact: DataFrame, entities: list[str] = TRACKED_ENTITIES) -> DataFrame:
+    """Per publish date and pair of tracked entities (list order), titles mentioning both.
+
+    Every pair appears for every date (0 included); NULL dates form one group.
+    The pair flags are products of the per-title flags, summed in one
+    map-side-combined aggregation, then unpivoted.
+    """
+    pairs = [(a, b) for i, a in enumerate(entities) for b in entities[i + 1 :]]
+    flags = fact.select("published_date", *title_flags(entities))
+    sums = flags.groupBy("published_date").agg(
+        *[
+            F.sum(F.col(mention_column(a)) * F.col(mention_column(b))).cast("long").alias(f"{slug(a)}__{slug(b)}")
+            for a, b in pairs
+        ]
+    )
+    return sums.select(
+        "published_date",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("entity_a"),
+                        F.lit(b).alias("entity_b"),
+                        F.col(f"{slug(a)}__{slug(b)}").alias("articles"),
+                    )
+                    for a, b in pairs
+                ]
+            )
+        ),
+    )
+
+
 def rolling_source_rows(fact: DataFrame) -> DataFrame:
     """Per article: the current row and up to six before it, per source in date order.
 

@@ -131,6 +131,11 @@ def entity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.entity_trend(t.trend_requests_as_of(), trends.daily_entity_trends(t.fact_articles))
 
 
+def daily_entity_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publish date and pair of tracked entities, the titles mentioning both."""
+    return trends.daily_entity_cooccurrence(NewsTables(spark, tables_dir).fact_articles)
+
+
 def rolling_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per article: current row and up to six before it within its source, in date order."""
     return trends.rolling_source_rows(NewsTables(spark, tables_dir).fact_articles)
