@@ -7,16 +7,17 @@ rewritten, and readers see the union of both. URL is the real key: an
 append skips every URL already stored (NULL matching NULL), so the first
 stored copy of a URL wins and re-appending a batch adds nothing.
 
-The daily trends table lives in the same folder, also partitioned by
-publish month (a partition holds a month of daily rows, so a year is twelve
-folders rather than 365): a full refresh replaces it, a merge recounts the
-months whose dates an append touched and overwrites only those partitions
-(dynamic partition overwrite).
+The daily trends table lives in the same folder, partitioned by publish
+month and, inside each month, by version: ``published_month=<m>/version=<v>``.
+Nothing is ever deleted. A full refresh writes a new version of every month;
+a merge recounts only the months whose dates an append touched and writes new
+versions of those; readers take each month's latest version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_versions(df: DataFrame, key: str, version: str = "version") -> DataFrame:
+    """Rows of the newest ``version`` within each ``key`` (NULL keys form one group)."""
+    newest = df.groupBy(key).agg(F.max(version).alias("newest"))
+    return df.join(
+        F.broadcast(newest), df[key].eqNullSafe(newest[key]) & (df[version] == newest["newest"]), "left_semi"
+    )
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table, or an empty frame of the schema when the path does not exist yet."""
     if path_exists(spark, path):
@@ -138,18 +152,23 @@ class Warehouse:
         return read_or_empty(self.spark, self.rejects_path, schema)
 
     def daily_trends(self) -> DataFrame:
-        schema = T.StructType([*DAILY_TRENDS.fields, T.StructField(MONTH, T.StringType())])
-        return read_or_empty(self.spark, self.trends_path, schema).select(*TREND_FIELDS)
+        schema = T.StructType(
+            [*DAILY_TRENDS.fields, T.StructField(MONTH, T.StringType()), T.StructField("version", T.StringType())]
+        )
+        stored = read_or_empty(self.spark, self.trends_path, schema)
+        return latest_versions(stored, MONTH).select(*TREND_FIELDS)
 
-    def _write_trends(self, daily: DataFrame, mode: str, dynamic: bool) -> None:
-        writer = daily.withColumn(MONTH, publish_month()).repartition(MONTH).write.mode(mode)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(MONTH).parquet(self.trends_path)
+    def _write_trends(self, daily: DataFrame) -> None:
+        """Append a new version of every month present in ``daily``."""
+        rows = daily.withColumn(MONTH, publish_month()).withColumn("version", F.lit(new_version()))
+        rows.repartition(MONTH).write.mode("append").partitionBy(MONTH, "version").parquet(self.trends_path)
 
     def overwrite_daily_trends(self) -> DataFrame:
-        """Replace the whole daily trends table with a fresh aggregate; returns it read back."""
-        self._write_trends(trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS), "overwrite", False)
+        """Replace the daily trends with a fresh aggregate of the whole warehouse; returns it read back.
+
+        Every month gets a new version, so readers see exactly these rows.
+        """
+        self._write_trends(trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS))
         return self.daily_trends()
 
     def merge_daily_trends(self, appended: DataFrame) -> DataFrame:
@@ -161,5 +180,5 @@ class Warehouse:
         """
         months = [r[0] for r in appended.select(publish_month().alias("m")).distinct().collect()]
         in_touched = self.fact().filter(_in_months(months))
-        self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS), "overwrite", True)
+        self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS))
         return self.daily_trends()

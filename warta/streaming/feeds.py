@@ -2,9 +2,10 @@
 
 RSS documents and news-search responses are read as two file streams, each
 with its own checkpoint. Every micro-batch is parsed with the batch parsers
-and its rows are written under ``<out>/kind=<kind>/batch=<id>``, overwriting
-that one folder, so a batch replayed after a failure replaces its own output
-instead of adding to it: every item lands exactly once. Malformed payloads
+and its rows are written under ``<out>/kind=<kind>/batch=<id>/attempt=<a>``;
+a batch replayed after a failure writes a newer attempt, and readers take the
+latest attempt of each batch, so every item lands exactly once and nothing is
+ever deleted. Malformed payloads
 parse to no rows and never stop the stream.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from warta.sources import feeds
-from warta.sources.warehouse import read_or_empty
+from warta.sources.warehouse import latest_versions, new_version, read_or_empty
 
 PARSED_FIELDS = ["payload_id", "position", "source", "title", "url", "summary", "published_at", "language"]
 PARSED_ROW = T.StructType(
@@ -57,8 +58,8 @@ def _run(spark: SparkSession, kind: str, landed_dir: str, schema, out_dir: str,
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landed_dir)
 
     def each_batch(batch_df: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/kind={kind}/batch={batch_id}"
-        _parse(kind, batch_df).drop("kind").write.mode("overwrite").parquet(target)
+        target = f"{out_dir}/kind={kind}/batch={batch_id}/attempt={new_version()}"
+        _parse(kind, batch_df).drop("kind").write.mode("append").parquet(target)
 
     query = (
         stream.writeStream.foreachBatch(each_batch)
@@ -88,6 +89,13 @@ def streaming_feed_parse(
 
 
 def parsed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType([*PARSED_ROW.fields[1:], T.StructField("kind", T.StringType()), T.StructField("batch", T.LongType())])
-    landed = read_or_empty(spark, out_dir, schema)
-    return landed.select("kind", *PARSED_FIELDS)
+    schema = T.StructType(
+        [
+            *PARSED_ROW.fields[1:],
+            T.StructField("kind", T.StringType()),
+            T.StructField("batch", T.LongType()),
+            T.StructField("attempt", T.StringType()),
+        ]
+    )
+    landed = read_or_empty(spark, out_dir, schema).withColumn("batch_key", F.concat_ws("/", "kind", "batch"))
+    return latest_versions(landed, "batch_key", "attempt").select("kind", *PARSED_FIELDS)
