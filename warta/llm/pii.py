@@ -41,7 +41,7 @@ NEEDS = {"email": "@", "phone": "+"}
 #: Candidates of the uncertain kinds.
 LIKELY = {
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Señora?)\b\.?\x20\p{Lu}\p{Ll}{1,20}(?:\x20\p{Lu}\p{Ll}{1,20})?",
-    "local_phone": r"(?<![0-9+().-])\(?0[0-9]{1,4}\)?[\x20/-][0-9]{2,5}(?:[\x20-][0-9]{2,5}){0,3}(?![0-9])",
+    "local_phone": r"(?<![0-9+().-])\(?0[0-9]{1,4}\)?[\x20/-][0-9]{2,8}(?:[\x20-][0-9]{2,5}){0,3}(?![0-9])",
     "credential": r"(?i)(?<![a-z0-9])(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}\"?[a-z0-9+/_-]{8,80}",
 }
 #: Words in a span that speak for it, by kind.
