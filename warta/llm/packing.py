@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,9 @@ AFTER_DOCUMENT, AFTER_SENTENCE, ELSEWHERE = 0, 8, 64
 #: In a passage without a sentence end, cuts are possible at every so many ids.
 SPACING = 256
 #: Ids that are searched for cuts at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
+#: Words given to the tokenizer at once.
+ENCODED = 20_000
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -44,6 +47,17 @@ PIECES = (
 PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its size says."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())
+
+
+def take_runs(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen runs of ``values`` end to end, and their sizes."""
+    return values[runs((np.cumsum(sizes) - sizes)[which], sizes[which])], sizes[which]
+
+
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that never joins words across blanks.
 
@@ -70,24 +84,36 @@ class WordTokenizer:
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         plain = pc.match_substring_regex(words, PLAIN)
-        out: list = [None] * len(words)
-        rest = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
-        for i, x in zip(rest, self.full.encode_batch_fast(words.take(pa.array(rest)).to_pylist(), add_special_tokens=False)):
-            out[i] = x.ids
-        some = words.filter(plain)
-        cores = pc.utf8_lower(pc.utf8_rtrim(some, ".,")).dictionary_encode()
-        parts = self._encode_plain(cores.dictionary.to_pylist())
-        marks = {"": [], ".": [self.full.token_to_id(".</w>")], ",": [self.full.token_to_id(",</w>")]}
-        last = pc.utf8_slice_codeunits(some, -1).to_pylist()
-        for i, core, mark in zip(np.flatnonzero(plain.to_numpy(zero_copy_only=False)), cores.indices.to_pylist(), last):
-            out[i] = parts[core] + marks[mark] if mark in ".," else parts[core]
-        return np.array([i for x in out for i in x], np.int32), np.array([len(x) for x in out], np.int64)
-
-    def _encode_plain(self, words: list[str]) -> list[list[int]]:
-        joined = [" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]
-        ids = [i for x in self.merges.encode_batch_fast(joined, add_special_tokens=False) for i in x.ids]
-        ends = np.flatnonzero(self.ends_word[ids]) + 1 if ids else []
-        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+        cores = pc.utf8_lower(pc.utf8_rtrim(words.filter(plain), ".,")).dictionary_encode()
+        ids, sizes = self._encode_parts(self.merges, cores.dictionary.to_pylist())
+        ids, sizes = take_runs(ids, sizes, cores.indices.to_numpy(zero_copy_only=False))
+        other, other_sizes = self._encode_parts(self.full, words.filter(pc.invert(plain)).to_pylist())
+        marked = [pc.ends_with(words, mark).to_numpy(zero_copy_only=False) for mark in ".,"]
+        plain = plain.to_numpy(zero_copy_only=False)
+        total = np.zeros(len(words), np.int64)
+        total[plain], total[~plain] = sizes, other_sizes
+        total += plain & (marked[0] | marked[1])
+        starts = np.cumsum(total) - total
+        out = np.empty(total.sum(), np.int32)
+        out[runs(starts[plain], sizes)], out[runs(starts[~plain], other_sizes)] = ids, other
+        for mark, has in zip(".,", marked):
+            out[(starts + total - 1)[plain & has]] = self.full.token_to_id(f"{mark}</w>")
+        return out, total
+
+    def _encode_parts(self, tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and sizes of words, a limited number at a time; plain words share a call, as their ends show in the ids."""
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for k in range(0, len(words), ENCODED):
+            some = words[k : k + ENCODED]
+            if tokenizer is self.merges:
+                some = [" ".join(some[i : i + 100]) for i in range(0, len(some), 100)]
+            found = [np.array(x.ids, np.int32) for x in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids += found
+            if tokenizer is self.merges:
+                sizes.append(np.diff(np.flatnonzero(self.ends_word[np.concatenate(found)]) + 1, prepend=0))
+            else:
+                sizes.append(np.array([len(x) for x in found]))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text closed by ``end``, and the number of ids of each text."""
@@ -99,6 +125,12 @@ class WordTokenizer:
         return out, np.bincount(doc, minlength=words.rows) + 1
 
 
+@lru_cache
+def load_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, which goes on remembering words from task to task."""
+    return WordTokenizer(path)
+
+
 def choose_cuts(places: list[int], costs: list[int], length: int) -> list[int]:
     """The cheapest chain of cuts from 0 to near the end of a block.
 
@@ -211,7 +243,7 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        packer = Packer(WordTokenizer(path), length, end, TaskContext.get().partitionId())
+        packer = Packer(load_tokenizer(path), length, end, TaskContext.get().partitionId())
         for part in slices(batches):
             yield from packer.add(part.column("doc_id").to_pylist(), texts_of(part))
         yield from packer.rest()
