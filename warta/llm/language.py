@@ -195,12 +195,14 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     steps = {r["step"]: r for r in known.groupBy("step").agg(F.count("*").alias("n"), F.count_if(F.col("best") == F.col("lang")).alias("right")).collect()}
     shares = [(steps[k]["right"] + 1) / (steps[k]["n"] + 2) if k in steps else 0.0 for k in range(STEPS + 1)]
     worth = np.maximum.accumulate(shares).tolist()  # a longer lead is never worth less
-    normal = known.where("best = lang").groupBy("best").agg(F.percentile_approx("bits", F.lit(NORMAL), F.lit(10_000)).alias("normal"))
+    usual = known.where("best = lang").groupBy("best").agg(F.percentile_approx("bits", F.lit(NORMAL), F.lit(10_000)))
+    limits = {UNKNOWN: 0.0} | {lang: bits for lang, bits in usual.collect()}  # one row a language, like the models
+    normal = F.try_element_at(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)), F.col("best"))
     found = F.col("best") != UNKNOWN
-    return scored.join(normal, "best", "left").select(
+    return scored.select(
         "doc_id",
         held_out,
         F.col("best").alias("lang_pred"),
         F.when(found, F.element_at(F.array(*map(F.lit, worth)), F.col("step") + 1)).otherwise(0.0).alias("score"),
-        (found & F.coalesce(F.col("bits") <= F.col("normal"), F.lit(True))).alias("accepted"),
+        (found & F.coalesce(F.col("bits") <= normal, F.lit(True))).alias("accepted"),
     )
