@@ -208,13 +208,14 @@ class Packer:
         doc = np.searchsorted(starts, first, side="right") - 1
         window = np.searchsorted(cuts, first, side="right")
         opens = np.array([0, *cuts])[window]
-        raw = self.ids.view(np.uint8).data
+        places = pa.py_buffer((4 * edges).astype(np.int32))  # the pieces lie end to end, so their ids need no copying
+        ids = pa.Array.from_buffers(pa.binary(), len(first), [None, places, pa.py_buffer(self.ids)])
         batch = pa.RecordBatch.from_arrays(
             [
                 pa.array([self.docs[d][0] for d in doc], pa.int64()),
                 pa.array(first - starts[doc]),
                 pa.array(sizes),
-                pa.array([raw[4 * a : 4 * b] for a, b in zip(first.tolist(), (first + sizes).tolist())], pa.binary()),
+                ids,
                 pa.array([self.docs[d][2] for d in doc], pa.int64()),
                 pa.array(window + self.sequence),
                 pa.array(first - opens),

@@ -7,6 +7,7 @@ depends on the slice size and on the longest single text, not on the table.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,13 @@ class Words(NamedTuple):
     rows: int
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system; a Python worker outlives its tasks and would hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with at most ``SLICE_BYTES`` of text, one row at least."""
     for batch in batches:
@@ -37,7 +45,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
-            pa.default_memory_pool().release_unused()
+            return_memory()
             start = stop
 
 
