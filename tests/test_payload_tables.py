@@ -41,7 +41,7 @@ def _news_brute_force(tables):
         for pos, a in enumerate(entries, start=1):
             if not a.get("title"):
                 continue
-            out.append((r["response_id"], pos, a.get("domain") if a.get("domain") is not None else "gdelt",
+            out.append((r["response_id"], pos, a.get("domain", "gdelt"),
                         a["title"], a.get("url") or "", "", a.get("seendate") or "", "id"))
     return sorted(out, key=repr)
 

@@ -35,9 +35,6 @@ INTENT_KEYWORDS = {
 INTENTS = list(INTENT_KEYWORDS)
 DEFAULT_INTENT = "factual_query"
 
-# Feed names the service polls.
-FEED_NAMES = ["kontan", "bisnis", "detikfinance"]
-
 # Name of the vector collection.
 COLLECTION_NAME = "financial_news"
 

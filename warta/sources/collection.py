@@ -31,7 +31,7 @@ class VectorCollection:
         appended = read_or_empty(self.spark, self.path, schema).select(*VECTOR_FIELDS)
         if not self.snapshot:
             return appended
-        return self.spark.read.parquet(self.snapshot).select(*VECTOR_FIELDS).unionByName(appended)
+        return read_or_empty(self.spark, self.snapshot, ARTICLE_VECTOR).select(*VECTOR_FIELDS).unionByName(appended)
 
     def urls(self) -> DataFrame:
         return self.read().select("url")
