@@ -90,5 +90,17 @@ def test_encoder_outputs_unit_vectors_independent_of_batching(spark):
     assert widths == {embed.DEFAULT_WIDTH}
     for i, v in a.items():
         n = np.linalg.norm(v)
-        assert (abs(n - 1) < 1e-5) if i != 99 else n == 0
+        assert abs(n - 1) < 1e-5
     assert np.array_equal(a[0], a[4])
+
+
+def test_replacing_trends_drops_months_without_articles(spark, tmp_path):
+    for name, days in (("before", ["2026-08-03", "2026-09-01"]), ("after", ["2026-09-01"])):
+        rows = [(i, f"rupiah {d}", d) for i, d in enumerate(days)]
+        table = spark.createDataFrame(rows, "id long, title string, day string").selectExpr(
+            "id", "'s' source", "title", "title url", "'' summary", "to_date(day) published_date", "'id' language",
+            "timestamp_ntz '2026-10-01 00:00:00' created_at",
+        )
+        table.write.parquet(str(tmp_path / name))
+        found = Warehouse(spark, str(tmp_path / "store"), snapshot=str(tmp_path / name)).overwrite_daily_trends()
+        assert sorted(str(r.published_date) for r in found.collect()) == days

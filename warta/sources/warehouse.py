@@ -53,7 +53,7 @@ def latest_versions(df: DataFrame, key: str, version: str = "version") -> DataFr
     """Rows of the newest ``version`` within each ``key`` (NULL keys form one group)."""
     newest = df.groupBy(key).agg(F.max(version).alias("newest"))
     return df.join(
-        F.broadcast(newest), df[key].eqNullSafe(newest[key]) & (df[version] == newest["newest"]), "left_semi"
+        newest, df[key].eqNullSafe(newest[key]) & (df[version] == newest["newest"]), "left_semi"
     )
 
 
@@ -139,7 +139,8 @@ class Warehouse:
             fresh = self.new_rows(batch)
             rows = ingest.to_fact_articles(fresh, created_at).withColumn(MONTH, publish_month())
             load = f"{self.appended_path}/load={uuid.uuid4().hex}"
-            rows.repartition(MONTH).write.mode("append").partitionBy(MONTH).parquet(load)
+            # A batch is nearly all one month: rebalancing gathers small months and splits large ones.
+            rows.hint("rebalance", F.col(MONTH)).write.mode("append").partitionBy(MONTH).parquet(load)
         finally:
             batch.unpersist()
         return read_or_empty(self.spark, load, self._appended_schema).select(*ARTICLE_FIELDS)
@@ -151,24 +152,29 @@ class Warehouse:
         schema = T.StructType([*LANDED_RAW_ARTICLE.fields, T.StructField("reason", T.StringType())])
         return read_or_empty(self.spark, self.rejects_path, schema)
 
-    def daily_trends(self) -> DataFrame:
-        schema = T.StructType(
-            [*DAILY_TRENDS.fields, T.StructField(MONTH, T.StringType()), T.StructField("version", T.StringType())]
-        )
+    def _stored_trends(self) -> tuple[DataFrame, str | None]:
+        """Every stored trends row, and the newest generation (one for each full replacement)."""
+        names = ["generation", MONTH, "version"]
+        schema = T.StructType([*DAILY_TRENDS.fields, *(T.StructField(n, T.StringType()) for n in names)])
         stored = read_or_empty(self.spark, self.trends_path, schema)
-        return latest_versions(stored, MONTH).select(*TREND_FIELDS)
+        return stored, stored.agg(F.max("generation")).first()[0]
+
+    def daily_trends(self) -> DataFrame:
+        stored, generation = self._stored_trends()
+        return latest_versions(stored.where(F.col("generation") == generation), MONTH).select(*TREND_FIELDS)
 
-    def _write_trends(self, daily: DataFrame) -> None:
-        """Append a new version of every month present in ``daily``."""
-        rows = daily.withColumn(MONTH, publish_month()).withColumn("version", F.lit(new_version()))
-        rows.repartition(MONTH).write.mode("append").partitionBy(MONTH, "version").parquet(self.trends_path)
+    def _write_trends(self, daily: DataFrame, generation: str) -> None:
+        """Append a new version of every month present in ``daily`` to one generation."""
+        rows = daily.withColumns({"generation": F.lit(generation), MONTH: publish_month(), "version": F.lit(new_version())})
+        parts = ["generation", MONTH, "version"]
+        rows.repartition(MONTH).write.mode("append").partitionBy(*parts).parquet(self.trends_path)
 
     def overwrite_daily_trends(self) -> DataFrame:
         """Replace the daily trends with a fresh aggregate of the whole warehouse; returns it read back.
 
-        Every month gets a new version, so readers see exactly these rows.
+        The rows form a new generation, so readers see exactly these and no month from before.
         """
-        self._write_trends(trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS))
+        self._write_trends(trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS), new_version())
         return self.daily_trends()
 
     def merge_daily_trends(self, appended: DataFrame) -> DataFrame:
@@ -180,5 +186,6 @@ class Warehouse:
         """
         months = [r[0] for r in appended.select(publish_month().alias("m")).distinct().collect()]
         in_touched = self.fact().filter(_in_months(months))
-        self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS))
+        generation = self._stored_trends()[1] or new_version()
+        self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS), generation)
         return self.daily_trends()
