@@ -58,10 +58,8 @@ def _matrix(values: pa.Array) -> np.ndarray:
         return np.zeros((0, 0))
     flat = values.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     width = len(flat) // n
-    if width * n != len(flat):
-        offsets = values.offsets.to_numpy()
-        if np.any(np.diff(offsets) != width):
-            raise ValueError("vectors of different widths in one collection")
+    if np.any(np.diff(values.offsets.to_numpy()) != width):
+        raise ValueError("vectors of different widths in one collection")
     return flat.reshape(n, width)
 
 

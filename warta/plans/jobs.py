@@ -462,7 +462,7 @@ def search_recall_by_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = cells.build_vector_cells(vectors)
     assignments = index.assign(vectors).checkpoint(eager=True)
     exact = search.semantic_search(t.question_vectors, vectors).checkpoint(eager=True)
-    probes = sorted({p for p in (1, 2, 4, 8, 16, 32) if p <= len(index.centroids)} | {len(index.centroids)})
+    probes = sorted({min(p, len(index.centroids)) for p in (1, 2, 4, 8, cells.probe_count(len(index.centroids)))})
     runs = {
         p: cells.semantic_search_approx(t.question_vectors, vectors, index, assignments, n_probe=p) for p in probes
     }
