@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.operators import answer, cells, context, embed, ingest, intent, recent, search, trends
+from warta.operators import answer, cells, context, embed, ingest, intent, recent, reports, search, trends
 from warta.plans import batch, service
 from warta.schemas import ARTICLE_FIELDS, ARTICLE_VECTOR, RAW_FIELDS
 from warta.sources import feeds
@@ -455,6 +455,27 @@ def ingest_rejects_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def source_entity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and tracked entity: the share of the last week's titles that mention it."""
+    return reports.source_entity_share(NewsTables(spark, tables_dir).fact_articles)
+
+
+def weekly_entity_tone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week and tracked entity: the balance of rising and falling headlines and its change."""
+    return reports.weekly_entity_tone(NewsTables(spark, tables_dir).fact_articles)
+
+
+def article_edit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL: how its headline and summary changed while it kept landing."""
+    return reports.article_edit_history(NewsTables(spark, tables_dir).raw_articles)
+
+
+def questions_by_intent_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and intent: how many questions arrived and how many had no search hit."""
+    t = NewsTables(spark, tables_dir)
+    return reports.questions_by_intent_daily(t.questions, t.question_vectors, t.article_vectors)
+
+
 def search_recall_by_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean recall of the approximate search against exact search, per number of probed cells."""
     t = NewsTables(spark, tables_dir)
