@@ -9,6 +9,7 @@ from tests.rows import fact, raw
 from warta.operators import embed, ingest, trends
 from warta.plans import batch
 from warta.sources.collection import VectorCollection
+from warta.sources.tables import NewsTables
 from warta.sources.warehouse import Warehouse
 
 
@@ -104,3 +105,27 @@ def test_replacing_trends_drops_months_without_articles(spark, tmp_path):
         table.write.parquet(str(tmp_path / name))
         found = Warehouse(spark, str(tmp_path / "store"), snapshot=str(tmp_path / name)).overwrite_daily_trends()
         assert sorted(str(r.published_date) for r in found.collect()) == days
+
+
+def test_merge_writes_only_touched_dates(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = [("s", f"rupiah pada hari ke-{d}", f"u{d}", "", f"2026-10-0{d}", "id") for d in (1, 2, 3)]
+    wh.append_articles(ingest.clean_articles(raw(spark, rows)))
+    before = _trend_rows(wh.overwrite_daily_trends())
+    more = ingest.clean_articles(raw(spark, [("s", "rupiah menguat lagi", "u9", "", "2026-10-02", "id")]))
+    merged = _trend_rows(wh.merge_daily_trends(wh.append_articles(more)))
+    assert merged == _trend_rows(trends.daily_entity_trends(wh.fact())) != before
+    written = spark.read.parquet(wh.trends_path).groupBy("published_date").count().collect()
+    assert {r.published_date.day: r["count"] for r in written} == {1: 1, 2: 2, 3: 1}
+
+
+def test_rerun_of_a_daily_refresh_changes_no_table(spark, sf0001, tmp_path):
+    wh, vectors = Warehouse(spark, str(tmp_path)), VectorCollection(spark, str(tmp_path))
+    landed = NewsTables(spark, sf0001).raw_articles
+
+    def tables():
+        batch.daily_batch_refresh(landed, wh, vectors)
+        return [_trend_rows(t) for t in (wh.fact(), wh.rejects(), wh.daily_trends(), vectors.read().select("url"))]
+
+    first = tables()
+    assert all(first) and tables() == first

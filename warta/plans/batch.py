@@ -13,14 +13,14 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warta.operators import embed, ingest, trends
 from warta.schemas import ARTICLE_FIELDS
 from warta.sources import feeds
 from warta.sources.collection import VectorCollection
-from warta.sources.warehouse import Warehouse
+from warta.sources.warehouse import Warehouse, batch_key
 
 
 @dataclass
@@ -54,40 +54,19 @@ def ingest_batch(
 ) -> DataFrame:
     """Clean one landed batch, append its new URLs, quarantine the rejects.
 
-    Returns the appended article rows. Batch counts are gathered with an
-    ``Observation`` on the same pass that cleans the rows. When ``kept`` is a
-    list, the cleaned batch (every kept URL, stored before or not) is
-    checkpointed and added to it.
+    Returns the appended article rows. When ``kept`` is a list, the cleaned
+    batch (every kept URL, stored before or not) is checkpointed and added to it.
     """
-    counts = Observation("ingestion")
-    per_url = ingest._survivors(raw).observe(
-        counts,
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("initial_count"),
-        F.count(F.lit(1)).alias("urls"),
-        F.count_if(~ingest.good_title(F.col("title"))).alias("low_quality"),
-    )
-    cleaned = (
-        ingest.normalize_published_date(per_url)
-        .filter(ingest.good_title(F.col("title")))
-        .select(*ARTICLE_FIELDS)
-    )
+    cleaned = ingest.clean_articles(raw).select(*ARTICLE_FIELDS)
     if kept is not None:
         cleaned = cleaned.checkpoint(eager=True)
         kept.append(cleaned)
     appended = warehouse.append_articles(cleaned, created_at)
     if report is not None:
-        c = counts.get
-        initial, urls, low = int(c["initial_count"]), int(c["urls"]), int(c["low_quality"])
-        report.stats = {
-            "initial_count": initial,
-            "final_count": urls - low,
-            "duplicates_removed": initial - urls + low,
-            "url_duplicates": initial - urls,
-            "low_quality": low,
-        }
+        report.stats = ingest.ingestion_stats(raw).first().asDict()
         report.appended = appended.count()
     if keep_rejects:
-        warehouse.write_rejects(ingest.ingest_rejects(raw))
+        warehouse.write_rejects(ingest.ingest_rejects(raw), batch_key(raw))
     return appended
 
 

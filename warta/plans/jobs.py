@@ -18,7 +18,7 @@ from warta.schemas import ARTICLE_FIELDS, ARTICLE_VECTOR, RAW_FIELDS
 from warta.sources import feeds
 from warta.sources.collection import VectorCollection
 from warta.sources.tables import NewsTables, table_path
-from warta.sources.warehouse import Warehouse, read_or_empty
+from warta.sources.warehouse import Warehouse, batch_key, read_or_empty
 from warta.workspace import new_run_dir
 
 
@@ -68,7 +68,8 @@ def ingestion_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows that ingestion drops, with the reason, written beside the warehouse and read back."""
     warehouse, _ = _stores(spark, tables_dir, "rejects")
-    warehouse.write_rejects(ingest.ingest_rejects(NewsTables(spark, tables_dir).raw_articles))
+    raw = NewsTables(spark, tables_dir).raw_articles
+    warehouse.write_rejects(ingest.ingest_rejects(raw), batch_key(raw))
     return warehouse.rejects()
 
 

@@ -7,11 +7,12 @@ rewritten, and readers see the union of both. URL is the real key: an
 append skips every URL already stored (NULL matching NULL), so the first
 stored copy of a URL wins and re-appending a batch adds nothing.
 
-The daily trends table lives in the same folder, partitioned by publish
-month and, inside each month, by version: ``published_month=<m>/version=<v>``.
-Nothing is ever deleted. A full refresh writes a new version of every month;
-a merge recounts only the months whose dates an append touched and writes new
-versions of those; readers take each month's latest version.
+The daily trends table lives in the same folder, partitioned by generation,
+publish month and version. Nothing is ever deleted. A full refresh writes a new
+generation; a merge recounts only the dates that an append touched and writes
+new versions of those. Readers take the newest generation and, in it, each
+date's latest version. Rejects are kept by batch in the same way, so ingesting
+a batch again replaces its rejects.
 """
 
 from __future__ import annotations
@@ -57,6 +58,12 @@ def latest_versions(df: DataFrame, key: str, version: str = "version") -> DataFr
     )
 
 
+def batch_key(raw: DataFrame) -> str:
+    """A name for a batch that depends on its rows alone, not on their order."""
+    total = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    return "-".join(str(v) for v in raw.agg(F.count("*"), F.coalesce(total, F.lit(0))).first())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table, or an empty frame of the schema when the path does not exist yet."""
     if path_exists(spark, path):
@@ -145,12 +152,15 @@ class Warehouse:
             batch.unpersist()
         return read_or_empty(self.spark, load, self._appended_schema).select(*ARTICLE_FIELDS)
 
-    def write_rejects(self, rejects: DataFrame) -> None:
-        rejects.write.mode("append").parquet(self.rejects_path)
+    def write_rejects(self, rejects: DataFrame, batch: str) -> None:
+        """Keep the rejects of a batch, in place of those that an earlier run of it left."""
+        rejects.write.parquet(f"{self.rejects_path}/batch={batch}/attempt={new_version()}")
 
     def rejects(self) -> DataFrame:
-        schema = T.StructType([*LANDED_RAW_ARTICLE.fields, T.StructField("reason", T.StringType())])
-        return read_or_empty(self.spark, self.rejects_path, schema)
+        fields = [*LANDED_RAW_ARTICLE.fields, T.StructField("reason", T.StringType())]
+        runs = [T.StructField(n, T.StringType()) for n in ("batch", "attempt")]
+        stored = read_or_empty(self.spark, self.rejects_path, T.StructType([*fields, *runs]))
+        return latest_versions(stored, "batch", "attempt").select(*[f.name for f in fields])
 
     def _stored_trends(self) -> tuple[DataFrame, str | None]:
         """Every stored trends row, and the newest generation (one for each full replacement)."""
@@ -161,10 +171,10 @@ class Warehouse:
 
     def daily_trends(self) -> DataFrame:
         stored, generation = self._stored_trends()
-        return latest_versions(stored.where(F.col("generation") == generation), MONTH).select(*TREND_FIELDS)
+        return latest_versions(stored.where(F.col("generation") == generation), "published_date").select(*TREND_FIELDS)
 
     def _write_trends(self, daily: DataFrame, generation: str) -> None:
-        """Append a new version of every month present in ``daily`` to one generation."""
+        """Append a new version of every date present in ``daily`` to one generation."""
         rows = daily.withColumns({"generation": F.lit(generation), MONTH: publish_month(), "version": F.lit(new_version())})
         parts = ["generation", MONTH, "version"]
         rows.repartition(MONTH).write.mode("append").partitionBy(*parts).parquet(self.trends_path)
@@ -185,7 +195,9 @@ class Warehouse:
         heals a table left stale by a crash between the two writes.
         """
         months = [r[0] for r in appended.select(publish_month().alias("m")).distinct().collect()]
-        in_touched = self.fact().filter(_in_months(months))
+        dates = appended.select(F.col("published_date").alias("touched")).distinct()
+        in_months = self.fact().filter(_in_months(months))  # lets the scan skip the other months
+        in_touched = in_months.join(dates, F.col("published_date").eqNullSafe(F.col("touched")), "left_semi")
         generation = self._stored_trends()[1] or new_version()
         self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS), generation)
         return self.daily_trends()
