@@ -27,8 +27,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from warta.llm.components import connected_components
 from warta.llm.words import slices, texts_of
@@ -64,16 +65,18 @@ def simhash(text: bytes, shingle: int) -> bytes:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """doc_id and fingerprint, as a signed long, of every row of ``docs``."""
+    """Every row of ``docs`` with its fingerprint ``bits``, a signed long, in place of its text."""
     ensure_on_workers(docs.sparkSession)
+    kept = docs.drop("text")
+    names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             prints = b"".join(simhash(x, shingle) for x in texts_of(part).cast(pa.binary()).to_pylist())
             bits = np.frombuffer(prints, ">i8").astype(np.int64)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(bits)], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(bits)], [*names, "bits"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.mapInArrow(run, StructType([*kept.schema, StructField("bits", LongType())]))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -175,6 +178,16 @@ def link(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return cells.repartition(*cell).sortWithinPartitions(*cell).select("bits", *cell).mapInArrow(run, "a long, b long")
 
 
+def first_of_groups(rows: DataFrame, order: Column, distance: int = DISTANCE) -> DataFrame:
+    """For each fingerprint in ``rows``: bits, and as ``first`` the smallest ``order`` in its group that isn't null."""
+    prints = rows.groupBy("bits").agg(F.min(order).alias("first"))
+    roots = connected_components(link(prints.select("bits"), distance))
+    groups = prints.join(roots, prints["bits"] == roots["node"], "left")
+    groups = groups.select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    firsts = groups.groupBy("root").agg(F.min("first").alias("first"))
+    return groups.drop("first").join(firsts, "root").select("bits", "first")
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, fingerprint in hex, and component_id.
 
@@ -182,27 +195,31 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "simhash")
-    fingerprints(docs, shingle).write.parquet(folder)
+    fingerprints(docs.selectExpr("cast(doc_id as long) doc_id", "text"), shingle).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    prints = rows.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link(prints.select("bits"), distance))
-    groups = prints.join(roots, prints["bits"] == roots["node"], "left")
-    groups = groups.select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    ids = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    found = groups.join(ids, "root").select("bits", "component_id")
-    return rows.join(found, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    return rows.join(first_of_groups(rows, F.col("doc_id"), distance), "bits").select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with one row for each group of near-duplicates, the one with the smallest doc_id."""
+    """``docs`` with one row for each group of near-duplicates, the one with the smallest doc_id.
+
+    Ids may be null or repeated: a row is known by its id and its text together. A
+    null id comes after all others, and of equal ids the smallest SHA-256 stays.
+    """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-copies")
-    near_copies(docs, shingle, distance).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    extra = found.where("not (doc_id <=> component_id)")
-    left = docs.join(extra, docs["doc_id"].eqNullSafe(extra["doc_id"]), "left_anti")
-    if found.where("doc_id <=> component_id").groupBy("doc_id").count().where("count > 1").isEmpty():
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.sha2("text", 256).alias("text_sha256"), "text")
+    fingerprints(keyed, shingle).write.parquet(f"{folder}/prints")
+    rows = spark.read.parquet(f"{folder}/prints")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_sha256")
+    found = rows.join(first_of_groups(rows, place, distance), "bits")
+    found.select("doc_id", "text_sha256", (place == F.col("first")).alias("stays")).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    extra = found.where("not stays")
+    same = docs["doc_id"].eqNullSafe(extra["doc_id"]) & F.sha2(docs["text"], 256).eqNullSafe(extra["text_sha256"])
+    left = docs.join(extra, same, "left_anti")
+    if found.where("stays").groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
         return left
-    return left.dropDuplicates(["doc_id"])
+    return left.dropDuplicates(["doc_id", "text"])
