@@ -1,6 +1,9 @@
 """URL verdicts: the rules alone, then what aliases change."""
 
 import re
+from urllib.parse import urljoin
+
+from pyspark.sql import functions as F
 
 from warta.llm import url_filter
 
@@ -52,5 +55,27 @@ def test_aliases_share_decisions(spark):
     assert {k for k, v in found.items() if v == "block"} == {1, 2, 3, 4, 5, 8, 9}
 
 
+def test_targets_outside_the_table_carry_rules(spark):
+    rows = [
+        (1, "http://a.org/1", LINK.format("http://bad.net/fr/1")),
+        (2, "http://a.org/2", LINK.format("http://good.com/1")),
+        (3, "http://a.org/3", LINK.format("http://a.org/2") + '<meta http-equiv="refresh" content="0;url=//bad.net/es/2">'),
+        (4, "http://example.com/x", LINK.format("/en/1")),  # blocked there, though the page has an allowing rule
+        (5, "http://a.org/5", LINK.format("http://example.com/en/1")),  # shares its target with an allowed page
+        (6, "http://a.org/6", LINK.format("http://bad.net/x/../fr/.")),
+        (7, "http://a.org/7", LINK.format("mailto:someone")),
+    ]
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_pages(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
+
+
+def test_relative_targets(spark):
+    base = "http://A.org/d/e/page.html?q=1#top"
+    links = ["next.html", "./n", "../n?x=../y", "../../../n", "..", "?p=2", "#part", "/r", "//b.org/x", "https://c.org", "sub/"]
+    found = spark.createDataFrame([(base, k) for k in links] + [("http://a.org", "n")], "page string, link string")
+    found = [r[0] for r in found.select(url_filter.resolve(F.col("page"), F.col("link"))).collect()]
+    assert found == [*(urljoin(base, k) for k in links), "http://a.org/n"]
+
+
 def test_empty_table(spark):
     assert url_filter.judge_pages(spark.createDataFrame([], PAGES)).count() == 0
