@@ -61,6 +61,23 @@ def test_trained_labelers_add_likely_spans_only(spark):
     assert not any(found[100 + i]["added"] for i in range(60))
 
 
+def test_spans_without_title_or_leading_zero_are_found_whole(spark):
+    """The names, numbers and passwords are made up for this test."""
+    long = "password=" + "aB3." * 100
+    cases = [
+        ("Then Maria Lopez wrote back.", "Maria Lopez"), ("please contact Priya Raman today", "Priya Raman"),
+        ("reach us at 555-234-4567 now", "555-234-4567"), ("call (555) 234-4567 now", "(555) 234-4567"), ("tel: 5552344567.", "5552344567"),
+        ("so password: P@ss-w0rd is it", "password: P@ss-w0rd"), (f"and {long} end", long),
+        ('{"api_key": "two words, 1 key"}', 'api_key": "two words, 1 key'), ("token=" + "7a" * 30_000, "token=" + "7a" * 30_000),
+    ]
+    others = ["from 1990-2000 on", "on 2021-03-04 at noon", "see page 12 345", "table 10 20 30", "between 10-20 or 30-40 of them"]
+    rows = [(i, cases[i % len(cases)][0]) for i in range(20 * len(cases))] + [(1000 + i, others[i % 5]) for i in range(200)]
+    for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        text = dict(rows)[r["doc_id"]]
+        found = [text[s["start"] : s["end"]] for s in r["added"]]
+        assert found == ([] if r["doc_id"] >= 1000 else [cases[r["doc_id"] % len(cases)][1]]), text[:80]
+
+
 def test_labelers_that_agree_are_trusted():
     real = pii.trust({(1, 1, 1): 50, (1, 1, 0): 30, (-1, 0, -1): 60, (-1, 0, 0): 20, (1, 0, -1): 3})
     assert real[1, 1, 1] > 0.95 and real[1, 1, 0] > 0.9 and real[-1, 0, -1] < 0.05

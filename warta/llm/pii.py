@@ -1,8 +1,9 @@
 """Personal data in texts: exact patterns, plus a span classifier trained by weak supervision.
 
 Four kinds are found by pattern and check alone: e-mail and IP addresses, payment
-card numbers and international phone numbers. Further candidates (names after a
-form of address, local phone numbers, credentials) are less certain. For these,
+card numbers and international phone numbers. Names, local phone numbers and
+credentials are less certain. Their candidates are spans of a fitting shape, spans
+with a listed word and spans after a cue such as "contact". For these,
 three labelers vote or abstain: one on the span's shape, one on word lists, one on
 the words before it. Expectation-maximisation over the counts of vote patterns
 estimates how far each labeler can be trusted and how likely each pattern is
@@ -38,23 +39,35 @@ EXACT = {
 #: Without this character a text has no such span; kinds not named here are always searched.
 NEEDS = {"email": "@", "phone": "+"}
 
-#: Candidates of the uncertain kinds.
+#: Words shortly before a span that speak for and against it.
+CUES = "contact|call|phone|tel|mobile|fax|dear|regards|login|user|kontakt|telefon|anruf|contacter|appelez|teléfono|llame"
+FOR = rf"(?i)\b(?:{CUES})\b"
+AGAINST = r"(?i)\b(?:version|isbn|issn|page|figure|table|section|order|invoice|seite|tabelle|página|numéro)\b"
+AFTER_CUE = rf"(?<=\b(?i:{CUES})[.,:]?\s{{1,3}})"
+TITLES = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Señora?)\b"
+FIRST_NAMES = r"(?:Anna|Maria|John|James|Mary|Peter|Paul|Thomas|Michael|Hans|Jean|Pierre|Marie|Juan|José|Carmen)\b"
+CAPITALISED = r"\p{Lu}\p{Ll}{1,20}"
+
+#: Candidates of the uncertain kinds: what looks like one, what a word list knows, and what follows a cue.
 LIKELY = {
-    "name": r"(?<!\p{L})(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Señora?)\b\.?\x20\p{Lu}\p{Ll}{1,20}(?:\x20\p{Lu}\p{Ll}{1,20})?",
-    "local_phone": r"(?<![0-9+().-])\(?0[0-9]{1,4}\)?[\x20/-][0-9]{2,8}(?:[\x20-][0-9]{2,5}){0,3}(?![0-9])",
-    "credential": r"(?i)(?<![a-z0-9])(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}\"?[a-z0-9+/_-]{8,80}",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{TITLES}\.?\x20{CAPITALISED}(?:\x20{CAPITALISED})?"
+    rf"|{FIRST_NAMES}\x20{CAPITALISED}|{AFTER_CUE}{CAPITALISED}(?:\x20{CAPITALISED})?)(?!\p{{L}})",
+    "local_phone": r"(?=[(0-9])(?<![\p{L}0-9+(]|[0-9)][.,/-])"
+    r"(?:\(?[0-9]{2,5}\)?[\x20./-]{1,2}[0-9]{2,8}(?:[\x20./-][0-9]{2,5}){0,3}"
+    rf"|{AFTER_CUE}[0-9]{{7,12}})(?![0-9])",
+    "credential": r"(?i)(?<![a-z0-9])(?:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}"
+    r"(?:\"[^\"\r\n]++(?=\")|'[^'\r\n]++(?=')|[\"']?[^\s\"']++)",
 }
 #: Words in a span that speak for it, by kind.
 LISTED = {
-    "name": r"\b(?:Anna|Maria|John|James|Mary|Peter|Paul|Thomas|Michael|Hans|Jean|Pierre|Marie|Juan|José|Carmen)\b",
-    "local_phone": r"^\(?0[1-9]",
+    "name": rf"\b(?:{TITLES}|{FIRST_NAMES})",
+    "local_phone": r"^\(?0[1-9]|^\(?[2-9][0-9]{2}\)?[\x20.-]{1,2}[2-9][0-9]{2}[\x20.-][0-9]{4}$",
     "credential": r"(?i)^(?:password|passwd|pwd|api[_-]?key)",
 }
-#: Words shortly before a span that speak for and against it.
-FOR = r"(?i)\b(?:contact|call|phone|tel|mobile|fax|dear|regards|login|user|kontakt|telefon|anruf|contacter|appelez|teléfono|llame)\b"
-AGAINST = r"(?i)\b(?:version|isbn|issn|page|figure|table|section|order|invoice|seite|tabelle|página|numéro)\b"
+#: Two years, or a day, month and year.
+DATE = r"^(?:1[0-9]|20)[0-9]{2}[^0-9](?:(?:1[0-9]|20)[0-9]{2}|[0-9]{2}[^0-9][0-9]{2})$|^[0-9]{2}[^0-9][0-9]{2}[^0-9](?:1[0-9]|20)[0-9]{2}$"
 LABELERS, BEFORE = ["shape", "listed", "context"], 40
-FEATURES = ["kind", "length", "digits", "context"]
+FEATURES = ["kind", "length", "digits", *LABELERS]
 SPAN = "array<struct<start: int, end: int, kind: string, value: string, before: string>>"
 
 
@@ -120,10 +133,11 @@ def describe(span: Column) -> Column:
     """A candidate with its votes (1, -1, or 0 to abstain) and the features that the classifier sees."""
     value, kind = span["value"], span["kind"]
     n_digits = F.length(digits_of(value))
+    secret = F.regexp_replace(value, "^[^=:]*[=:]", "")
     shaped = (
         F.when(kind == "name", F.regexp_like(value, F.lit(r"\p{Lu}\p{Ll}+\x20\p{Lu}\p{Ll}+$")))
-        .when(kind == "local_phone", n_digits.between(8, 12))
-        .otherwise(F.regexp_like(value, F.lit(r"[=:].*[0-9].*[A-Za-z]|[=:].*[A-Za-z].*[0-9]")))
+        .when(kind == "local_phone", n_digits.between(7, 12) & ~F.regexp_like(value, F.lit(DATE)))
+        .otherwise(F.regexp_like(secret, F.lit("[0-9]")) & F.regexp_like(secret, F.lit("[A-Za-z]")))
     )
     listed = reduce(lambda c, k: c.when(kind == k, F.regexp_like(value, F.lit(LISTED[k]))), LISTED, F.when(F.lit(False), False))
     context = F.when(F.regexp_like(span["before"], F.lit(AGAINST)), -1).when(F.regexp_like(span["before"], F.lit(FOR)), 1)
