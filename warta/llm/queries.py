@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.llm import exact_dedup, fertility, language, mixing, packing, pii, simhash, url_filter
+from warta.llm import exact_dedup, fertility, language, lexical, mixing, packing, pii, simhash, token_files, url_filter
 from warta.sources.tables import table_path
+from warta.workspace import new_run_dir
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +66,17 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(pii.written(F.col("exact")), 256).alias("base_sha256"),
         pii.written(F.concat("exact", "added")).alias("spans"),
     )
+
+
+def token_files_read_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where do each document's token ids lie in the written files, and do they read back whole?"""
+    folder = new_run_dir(spark, "tokens")
+    token_files.write_tokens(_documents(spark, tables_dir), folder)
+    size = F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens")
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", size, F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share the most telling words with each benchmark item?"""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return lexical.rank_documents(_documents(spark, tables_dir), items)
