@@ -4,6 +4,7 @@ import numpy as np
 
 from tests.rows import questions
 from warta.operators import context, search
+from warta.plans import jobs
 from warta.schemas import ARTICLE_VECTOR
 
 QV = "question_id bigint, embedding array<float>"
@@ -52,14 +53,20 @@ def test_partial_top_k_keeps_url_order_among_equal_scores():
     assert search._top_k_rows(score, 1).tolist() == [[1]]
 
 
-def test_chunked_questions_equal_single_chunk(spark):
+def test_small_blocks_give_the_same_hits(spark, monkeypatch):
     rng = np.random.default_rng(3)
     arts = [(f"a{i}", rng.normal(size=4), dt.date(2026, 10, 1)) for i in range(30)]
     qv = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=4)]) for i in range(25)], QV)
     av = _articles(spark, arts)
-    one = search.rank_candidates(search.top_k_candidates(qv, av, 5))
-    many = search.rank_candidates(search.top_k_candidates(qv, av, 5, max_questions=4))
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+    one = sorted(map(tuple, search.semantic_search(qv, av).collect()))
+    monkeypatch.setattr(search, "ARTICLE_BLOCK", 7)
+    monkeypatch.setattr(search, "QUESTION_BLOCK", 4)
+    assert sorted(map(tuple, search.semantic_search(qv, av).collect())) == one
+
+
+def test_the_earliest_bound_reaches_the_scan(spark, sf0001):
+    plan = jobs.semantic_search_since(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(published_date," in plan
 
 
 def test_since_filters_before_ranking(spark):

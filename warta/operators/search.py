@@ -1,17 +1,12 @@
 """Exact cosine top-k search of question vectors against the article collection.
 
-Plan
-----
-The question side is collected in chunks of at most ``max_questions`` rows
-(128 floats each, so a chunk stays within a few tens of MB) and broadcast.
-Each article partition, sorted by url, is scored against the chunk with a
-NumPy matrix product in ``mapInArrow``; a running top-k per question is kept
-across Arrow batches, so a partition emits at most k candidates per question
-and no pair is ever materialised. A ``row_number`` window, which Spark limits
-per group before the shuffle, merges the partitions' candidates into the
-final ranks. Question tables larger than one chunk are split by a hash of the
-question id and scanned once per chunk; the approximate search in
-:mod:`warta.operators.cells` is the route for question tables far beyond that.
+Questions and articles are dealt into blocks, and each task scores one block of
+questions against one block of articles with a matrix product. It keeps k
+candidates a question, so no pair is ever a row, and holds no more than two
+blocks however large the tables are; the driver sees no vector. A
+``row_number`` window, which Spark limits per group before the shuffle, merges
+the candidates into the final ranks. The work grows with questions times
+articles: :mod:`warta.operators.vector_index` is the route for large tables.
 
 Ranking follows the service: cosine in double precision from the float
 elements (0 when either vector has zero length), ranked on the cosine rounded
@@ -22,21 +17,20 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from warta.shipping import ensure_on_workers
 
 DEFAULT_K = 5
-MAX_BROADCAST_QUESTIONS = 50_000
-QUESTION_BLOCK = 1024
-# Each scoring task emits k candidates per question, so the article splits
-# are coalesced to at most this many tasks per core: the candidate shuffle
-# then grows with the cluster, not with the size of the collection.
-SCORING_TASKS_PER_CORE = 2
-NO_DATE = np.iinfo(np.int32).min
-_ARROW_TYPES = {T.StringType: pa.string(), T.DateType: pa.date32(), T.DoubleType: pa.float64(), T.LongType: pa.int64()}
+#: Most rows of either side that a task holds, about, and questions scored at once.
+ARTICLE_BLOCK, QUESTION_BLOCK, SCORED_AT_ONCE = 32_768, 32_768, 256
+#: Fewer articles than this aren't worth a task of their own.
+LEAST_BLOCK = 512
+#: Days that all dates lie between.
+FIRST_DAY, LAST_DAY = -(1 << 31), (1 << 31) - 1
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -46,7 +40,6 @@ CANDIDATE_SCHEMA = T.StructType(
         T.StructField("rank_score", T.DoubleType()),
     ]
 )
-HIT_SCHEMA = "question_id bigint, rank int, url string, cosine double"
 
 
 def _matrix(values: pa.Array) -> np.ndarray:
@@ -94,175 +87,90 @@ def _top_k_rows(r: np.ndarray, k: int) -> np.ndarray:
     return best
 
 
-class _RunningTopK:
-    """Per-question best k over a stream of article batches."""
-
-    def __init__(self, n_questions: int, k: int):
-        self.k = k
-        self.score = np.full((n_questions, 0), -np.inf)
-        self.cosine = np.zeros((n_questions, 0))
-        self.index = np.zeros((n_questions, 0), dtype=np.int64)
-
-    def offer(self, rows: slice, score: np.ndarray, cosine: np.ndarray, base: int) -> None:
-        best = _top_k_rows(score, self.k)
-        s = np.take_along_axis(score, best, axis=1)
-        c = np.take_along_axis(cosine, best, axis=1)
-        i = best + base
-        cur_s, cur_c, cur_i = self.score[rows], self.cosine[rows], self.index[rows]
-        all_s = np.concatenate([cur_s, s], axis=1)
-        all_c = np.concatenate([cur_c, c], axis=1)
-        all_i = np.concatenate([cur_i, i], axis=1)
-        order = np.lexsort((all_i, -all_s), axis=1)[:, : self.k]
-        self._store(rows, *(np.take_along_axis(x, order, axis=1) for x in (all_s, all_c, all_i)))
-
-    def _store(self, rows, s, c, i):
-        width = s.shape[1]
-        if self.score.shape[1] < width:
-            pad = width - self.score.shape[1]
-            n = self.score.shape[0]
-            self.score = np.concatenate([self.score, np.full((n, pad), -np.inf)], axis=1)
-            self.cosine = np.concatenate([self.cosine, np.zeros((n, pad))], axis=1)
-            self.index = np.concatenate([self.index, np.full((n, pad), -1, dtype=np.int64)], axis=1)
-        self.score[rows, :width] = s
-        self.cosine[rows, :width] = c
-        self.index[rows, :width] = i
-
-
-def _score_partitions(chunk, k: int, with_bound: bool, carry: list[str], out_schema: pa.Schema):
-    """mapInArrow function: local top-k candidates of one sorted article partition.
-
-    ``carry`` names article columns passed through to the candidates, so the
-    caller needs no join back to the collection.
-    """
-
-    def run(batches):
-        qid, q, bound, row_of = chunk.value
-        qn = np.linalg.norm(q, axis=1) if len(q) else np.zeros(0)
-        top = _RunningTopK(len(q), k)
-        urls: list[pa.Array] = []
-        carried: dict[str, list[pa.Array]] = {c: [] for c in carry}
-        base = 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            a = _matrix(batch.column("embedding"))
-            an = np.linalg.norm(a, axis=1)
-            if with_bound:
-                dates = batch.column("day").fill_null(NO_DATE).to_numpy().astype(np.int64)
-            for start in range(0, len(q), QUESTION_BLOCK):
-                rows = slice(start, start + QUESTION_BLOCK)
-                cos = cosine_matrix(q[rows], qn[rows], a, an)
-                score = np.round(cos, 9)
-                if with_bound:
-                    eligible = (dates[None, :] >= bound[rows, None]) & (dates[None, :] != NO_DATE)
-                    score = np.where(eligible, score, -np.inf)
-                top.offer(rows, score, cos, base)
-            urls.append(batch.column("url"))
-            for c in carry:
-                carried[c].append(batch.column(c))
-            base += batch.num_rows
-        if not urls or len(qid) == 0:
-            return
-        score, cosine, index = top.score[row_of], top.cosine[row_of], top.index[row_of]
-        keep = np.isfinite(score) & (index >= 0)
-        rows, cols = np.nonzero(keep)
-        if len(rows) == 0:
-            return
-        picks = pa.array(index[rows, cols])
-        arrays = [
-            pa.array(qid[rows], pa.int64()),
-            _concat(urls).take(picks),
-            pa.array(cosine[rows, cols], pa.float64()),
-            pa.array(score[rows, cols], pa.float64()),
-        ]
-        arrays += [_concat(carried[c]).take(picks) for c in carry]
-        yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
+def _score_blocks(k: int, schema: T.StructType):
+    """The k best candidates of a block of articles for each question of a block, with the columns of ``schema``."""
+    out_schema = to_arrow_schema(schema)
+
+    def run(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(asked) or not len(held):
+            return out_schema.empty_table()
+        held = held.sort_by("url")
+        q, a = _matrix(asked["embedding"]), _matrix(held["embedding"])
+        qn, an = np.linalg.norm(q, axis=1), np.linalg.norm(a, axis=1)
+        first, last = (asked[c].to_numpy()[:, None] for c in ("first_day", "last_day"))
+        day = held["day"].to_numpy()[None, :]
+        found = []
+        for start in range(0, len(q), SCORED_AT_ONCE):
+            rows = slice(start, start + SCORED_AT_ONCE)
+            cosine = cosine_matrix(q[rows], qn[rows], a, an)
+            score = np.where((first[rows] <= day) & (day <= last[rows]), np.round(cosine, 9), -np.inf)
+            best = _top_k_rows(score, k)
+            row, at = np.nonzero(np.isfinite(np.take_along_axis(score, best, axis=1)))
+            column = best[row, at]
+            found.append((row + start, column, cosine[row, column], score[row, column]))
+        row, column, cosine, score = (np.concatenate(x) for x in zip(*found))
+        hits = held.take(pa.array(column))
+        made = {"question_id": asked["question_id"].take(pa.array(row)), "cosine": pa.array(cosine), "rank_score": pa.array(score)}
+        return pa.table([made[n] if n in made else hits[n] for n in out_schema.names], out_schema)
 
     return run
 
 
-def _concat(parts: list) -> pa.Array:
-    return pa.concat_arrays([p.combine_chunks() if isinstance(p, pa.ChunkedArray) else p for p in parts])
+def score_blocks(asked: DataFrame, held: DataFrame, keys: list[str], k: int, carry: list[str] = ()) -> DataFrame:
+    """Candidates from each pair of blocks that share the columns ``keys``.
 
+    ``asked`` has question_id, embedding, first_day and last_day; ``held`` has
+    url, embedding, day and the columns ``carry``, which go with the candidates.
+    Only articles whose day lies between a question's two days take part.
+    """
+    ensure_on_workers(asked.sparkSession)
+    schema = T.StructType([*CANDIDATE_SCHEMA.fields, *(held.schema[c] for c in carry)])
+    pairs = asked.groupBy(*keys).cogroup(held.groupBy(*keys))
+    return pairs.applyInArrow(_score_blocks(k, schema), schema)
 
-def _collect_chunk(questions: DataFrame, with_bound: bool):
-    """Question ids, their distinct vectors (and bounds), and each question's distinct row.
 
-    Questions sharing a vector (and bound) rank the collection identically, so
-    each distinct row is scored once and its candidates are copied to every
-    question that has it when the partition emits.
-    """
-    cols = ["question_id", "embedding"] + (["bound_day"] if with_bound else [])
-    table = questions.select(*cols).toArrow()
-    qid = table.column("question_id").to_numpy()
-    q = _matrix(table.column("embedding"))
-    bound = (
-        table.column("bound_day").fill_null(np.iinfo(np.int32).max).to_numpy().astype(np.int64)
-        if with_bound
-        else None
-    )
-    if len(qid) == 0:
-        return qid, q, bound, np.zeros(0, dtype=np.int64)
-    key = np.concatenate([q, bound[:, None].astype(np.float64)], axis=1) if with_bound else q
-    _, first, inverse = np.unique(key, axis=0, return_index=True, return_inverse=True)
-    inverse = inverse.reshape(-1)
-    return qid, q[first], (bound[first] if with_bound else None), inverse
-
-
-def _articles_for_scoring(articles: DataFrame, with_bound: bool, carry: list[str]) -> DataFrame:
-    spark = articles.sparkSession
-    cols = [F.col("url"), F.col("embedding")] + [F.col(c) for c in carry]
-    if with_bound:
-        cols.append(F.unix_date("published_date").alias("day"))
-    scan = articles.select(*cols)
-    parallelism = spark.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if splits < parallelism:
-        scan = scan.repartition(parallelism)
-    elif splits > SCORING_TASKS_PER_CORE * parallelism:
-        scan = scan.coalesce(SCORING_TASKS_PER_CORE * parallelism)
-    return scan.sortWithinPartitions("url")
+def _blocks(rows: int, size: int, least: int = 1) -> int:
+    return max(1, least, -(-rows // size))
+
+
+def _block_of(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def top_k_candidates(
     questions: DataFrame,
     articles: DataFrame,
     k: int = DEFAULT_K,
-    with_bound: bool = False,
-    max_questions: int = MAX_BROADCAST_QUESTIONS,
     carry: list[str] = (),
+    first_day: Column | int = FIRST_DAY,
+    day: Column | int = 0,
 ) -> DataFrame:
-    """Per question and article partition, the k best candidates (unranked).
+    """Per question and block of articles, the k best candidates (unranked).
 
     ``carry`` names article columns to pass through with each candidate.
+    ``first_day`` of a question bounds the ``day`` of its articles.
     """
-    spark = questions.sparkSession
-    ensure_on_workers(spark)
-    carry = list(carry)
-    n = questions.count()
-    scored = _articles_for_scoring(articles, with_bound, carry)
-    out_schema = T.StructType([*CANDIDATE_SCHEMA.fields, *[scored.schema[c] for c in carry]])
-    arrow_schema = pa.schema(
-        [("question_id", pa.int64()), ("url", pa.string()), ("cosine", pa.float64()), ("rank_score", pa.float64())]
-        + [(c, _ARROW_TYPES[type(scored.schema[c].dataType)]) for c in carry]
+    many = articles.count()
+    tasks = min(articles.sparkSession.sparkContext.defaultParallelism, many // LEAST_BLOCK)
+    article_blocks = _blocks(many, ARTICLE_BLOCK, tasks)
+    question_blocks = _blocks(questions.count(), QUESTION_BLOCK)
+    asked = questions.select(
+        "question_id",
+        "embedding",
+        F.lit(first_day).alias("first_day"),
+        F.lit(LAST_DAY).alias("last_day"),
+        _block_of("question_id", question_blocks).alias("question_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(article_blocks - 1))).alias("article_block"),
+    )
+    held = articles.select(
+        "url",
+        "embedding",
+        *carry,
+        F.lit(day).alias("day"),
+        _block_of("url", article_blocks).alias("article_block"),
+        F.explode(F.sequence(F.lit(0), F.lit(question_blocks - 1))).alias("question_block"),
     )
-    chunks = max(1, -(-n // max_questions))
-    parts = []
-    for c in range(chunks):
-        part = questions if chunks == 1 else questions.filter(
-            F.pmod(F.xxhash64("question_id"), F.lit(chunks)) == c
-        )
-        data = _collect_chunk(part, with_bound)
-        if len(data[0]) == 0:
-            continue
-        chunk = spark.sparkContext.broadcast(data)
-        parts.append(scored.mapInArrow(_score_partitions(chunk, k, with_bound, carry, arrow_schema), out_schema))
-    if not parts:
-        return spark.createDataFrame([], out_schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return score_blocks(asked, held, ["article_block", "question_block"], k, carry)
 
 
 def rank_candidates(candidates: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -292,15 +200,14 @@ def semantic_search_since(
     """Top-k among articles published on or after the question's date minus ``since_days``.
 
     The date filter applies before ranking; NULL publish dates never take part.
+    The earliest of all bounds filters the scan of the articles.
     """
-    bounded = question_vectors.join(questions.select("question_id", "asked_at"), "question_id").select(
-        "question_id",
-        "embedding",
-        F.unix_date(F.date_sub(F.to_date("asked_at"), since_days)).alias("bound_day"),
-    )
-    eligible = article_vectors.filter(F.col("published_date").isNotNull())
-    cands = top_k_candidates(bounded, eligible, k, with_bound=True)
-    return rank_candidates(cands, k)
+    since = F.date_sub(F.to_date("asked_at"), since_days)
+    earliest = questions.agg(F.min(since)).first()[0]
+    bounded = question_vectors.join(questions.select("question_id", since.alias("since")), "question_id")
+    eligible = article_vectors.filter(F.col("published_date") >= F.lit(earliest).cast("date"))
+    days = {"first_day": F.unix_date("since"), "day": F.unix_date("published_date")}
+    return rank_candidates(top_k_candidates(bounded, eligible, k, **days), k)
 
 
 SNIPPET_CHARS = 200

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.operators import answer, cells, context, embed, ingest, intent, recent, reports, search, trends
+from warta.operators import answer, cells, context, embed, ingest, intent, recent, reports, search, trends, vector_index
+from warta.operators.vector_index import VectorIndex
 from warta.plans import batch, service
 from warta.schemas import ARTICLE_FIELDS, ARTICLE_VECTOR, RAW_FIELDS
 from warta.sources import feeds
@@ -441,10 +442,24 @@ def build_vector_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def semantic_search_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-5 per question vector found by probing the nearest vector cells only."""
     t = NewsTables(spark, tables_dir)
-    vectors = t.article_vectors
-    index = cells.build_vector_cells(vectors)
-    assignments = index.assign(vectors).checkpoint(eager=True)
-    return cells.semantic_search_approx(t.question_vectors, vectors, index, assignments)
+    index = VectorIndex(spark, new_run_dir(spark, "index"))
+    index.add(t.article_vectors)
+    return index.search(t.question_vectors)
+
+
+def search_growing_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-5 per question vector among the articles that the index held on the day it was asked.
+
+    The index starts with the undated articles and grows by one publish month at a time.
+    """
+    t = NewsTables(spark, tables_dir)
+    index = VectorIndex(spark, new_run_dir(spark, "growing-index"))
+    index.add(t.article_vectors.where("published_date is null"))
+    months = t.article_vectors.select(F.trunc("published_date", "month").alias("m")).distinct().orderBy("m")
+    for (month,) in months.where("m is not null").collect():
+        index.add(t.article_vectors.where(F.trunc("published_date", "month") == month))
+    asked = t.questions.select("question_id", F.to_date("asked_at").alias("asked_on"))
+    return index.search(t.question_vectors.join(asked, "question_id"), as_of="asked_on")
 
 
 # Reports -----------------------------------------------------------------------
@@ -480,12 +495,9 @@ def questions_by_intent_daily(spark: SparkSession, tables_dir: str) -> DataFrame
 def search_recall_by_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean recall of the approximate search against exact search, per number of probed cells."""
     t = NewsTables(spark, tables_dir)
-    vectors = t.article_vectors
-    index = cells.build_vector_cells(vectors)
-    assignments = index.assign(vectors).checkpoint(eager=True)
-    exact = search.semantic_search(t.question_vectors, vectors).checkpoint(eager=True)
-    probes = sorted({min(p, len(index.centroids)) for p in (1, 2, 4, 8, cells.probe_count(len(index.centroids)))})
-    runs = {
-        p: cells.semantic_search_approx(t.question_vectors, vectors, index, assignments, n_probe=p) for p in probes
-    }
-    return cells.recall_by_probes(exact, runs, len(index.centroids))
+    index = VectorIndex(spark, new_run_dir(spark, "index"))
+    index.add(t.article_vectors)
+    many = len(index.centroids())
+    exact = search.semantic_search(t.question_vectors, t.article_vectors).checkpoint()
+    probes = sorted({min(p, many) for p in (1, 2, 4, 8, vector_index.probe_count(many))})
+    return vector_index.recall_by_probes(exact, {p: index.search(t.question_vectors, probes=p) for p in probes}, many)
