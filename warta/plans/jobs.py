@@ -9,19 +9,36 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warta.operators import answer, cells, context, embed, ingest, intent, recent, reports, search, trends, vector_index
+from warta.operators import (
+    answer,
+    cells,
+    context,
+    embed,
+    ingest,
+    intent,
+    intent_model,
+    recent,
+    reports,
+    search,
+    trends,
+    vector_index,
+)
 from warta.operators.vector_index import VectorIndex
 from warta.plans import batch, service
-from warta.schemas import ARTICLE_FIELDS, ARTICLE_VECTOR, RAW_FIELDS
+from warta.schemas import ARTICLE_FIELDS, ARTICLE_VECTOR
 from warta.sources import feeds
 from warta.sources.collection import VectorCollection
 from warta.sources.tables import NewsTables, table_path
 from warta.sources.warehouse import Warehouse, batch_key, read_or_empty
 from warta.workspace import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 # Ingestion -----------------------------------------------------------------
 
@@ -172,8 +189,16 @@ def classify_intent_with_model(spark: SparkSession, tables_dir: str) -> DataFram
     return intent.classify_intent_with_model(t.questions, t.intent_model_scores)
 
 
-def raw_six_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in RAW_FIELDS])
+def train_intent_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per non-blank question: the trained and saved model's intent, its probability, and whether the text was held out.
+
+    The agreement with the rules on held-out questions is logged.
+    """
+    questions = NewsTables(spark, tables_dir).questions
+    path = new_run_dir(spark, "intent-model")
+    log.info("intent model: %s", intent_model.train_intent_model(questions, path))
+    held_out = intent_model.held_out_texts(questions).select("question_id", "held_out")
+    return intent_model.intent_scores(spark, path, questions).join(held_out, "question_id")
 
 
 # Search --------------------------------------------------------------------
