@@ -284,9 +284,7 @@ def generate_answers(spark: SparkSession, tables_dir: str, generators=()) -> Dat
     prompts = routed.select(
         "question_id",
         "context",
-        context.fill_template(context.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context")).alias(
-            "prompt"
-        ),
+        service.agent_prompt().alias("prompt"),
     )
     return answer.generate_answers(prompts, generators)
 
@@ -299,6 +297,13 @@ def answer_questions(spark: SparkSession, tables_dir: str, generators=()) -> Dat
     )
 
 
+def ask_by_text(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
+    """Every question answered from its text alone, with vectors of one encoder for questions and articles."""
+    warehouse, _ = _stores(spark, tables_dir, "ask-by-text")
+    questions = NewsTables(spark, tables_dir).questions
+    return service.ask_by_text(questions, warehouse, warehouse.root, generators=generators)
+
+
 def rag_answers(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
     """Per question: retrieval context of the top-5 hits and the answer to the retrieval prompt."""
     t = NewsTables(spark, tables_dir)

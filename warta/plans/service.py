@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warta.functions.text import code_points
@@ -17,7 +17,10 @@ from warta.lexicon import COLLECTION_NAME, DEFAULT_TREND_DAYS
 from warta.operators import context as ctx
 from warta.operators import search, trends
 from warta.operators.answer import Generator, generate_answers
-from warta.operators.intent import with_intent
+from warta.operators.embed import EncoderFactory, HashingEncoder, embed_queries, encoder_name
+from warta.plans.batch import embed_new_articles
+from warta.sources.collection import VectorCollection
+from warta.sources.warehouse import Warehouse
 
 ANSWER_HITS = 5
 
@@ -45,7 +48,7 @@ def prompts(
     rag = ctx.rag_context(questions, hits)
     return routed.join(rag.withColumnRenamed("context", "rag_context"), "question_id").select(
         "question_id",
-        ctx.fill_template(ctx.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context")).alias("agent_prompt"),
+        agent_prompt().alias("agent_prompt"),
         ctx.fill_template(ctx.RAG_TEMPLATE, context=F.col("rag_context"), query=F.col("query")).alias("rag_prompt"),
     )
 
@@ -57,16 +60,20 @@ def answer_questions(
     fact: DataFrame,
     generators: Sequence[Generator | None] = (),
 ) -> DataFrame:
-    """Classify, route, prompt and answer every question.
+    """Classify, route, prompt and answer every question."""
+    return answer_routed(routed_context(questions, question_vectors, article_vectors, fact), generators)
+
+
+def answer_routed(routed: DataFrame, generators: Sequence[Generator | None] = ()) -> DataFrame:
+    """Answers to questions whose contexts are known.
 
     Without configured generators the answer is the fallback column of the
-    same plan; with generators the checkpointed model answers are joined on.
+    same plan. With generators the contexts are written first, so the search
+    behind them runs once.
     """
-    routed = routed_context(questions, question_vectors, article_vectors, fact)
     if any(g is not None for g in generators):
-        with_prompt = routed.select(
-            "*", ctx.fill_template(ctx.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context")).alias("prompt")
-        )
+        routed = routed.checkpoint()
+        with_prompt = routed.select("*", agent_prompt().alias("prompt"))
         answered = routed.join(generate_answers(with_prompt, generators), "question_id")
     else:
         answered = routed.select("*", ctx.fallback_answer_text(F.col("context")).alias("answer"))
@@ -80,6 +87,36 @@ def answer_questions(
     )
 
 
+def agent_prompt() -> Column:
+    return ctx.fill_template(ctx.AGENT_TEMPLATE, query=F.col("query"), context=F.col("context"))
+
+
+def ask_by_text(
+    questions: DataFrame,
+    warehouse: Warehouse,
+    root: str,
+    encoder_factory: EncoderFactory = HashingEncoder,
+    generators: Sequence[Generator | None] = (),
+) -> DataFrame:
+    """Answer questions from their text alone, and name the article that fits each best (``top_url``).
+
+    One encoder makes the vectors of questions and articles. Those of the
+    articles are kept under ``root`` in a collection of that encoder's own, so
+    later runs encode new articles only. Trends come from the stored daily
+    table, which is made if there is none.
+    """
+    encoder = encoder_name(encoder_factory)
+    collection = VectorCollection(questions.sparkSession, root, f"articles-{encoder}", encoder=encoder)
+    embed_new_articles(warehouse, collection, encoder_factory)
+    daily = warehouse.daily_trends()
+    if daily.isEmpty():
+        daily = warehouse.overwrite_daily_trends()
+    hits = formatted_hits(embed_queries(questions, encoder_factory), collection.read()).checkpoint()
+    answered = answer_routed(ctx.route_questions(questions, hits, daily), generators)
+    best = hits.where("rank = 1").select("question_id", F.col("url").alias("top_url"))
+    return answered.join(best, "question_id", "left")
+
+
 def rag_answers(
     questions: DataFrame,
     question_vectors: DataFrame,
@@ -136,7 +173,3 @@ def vector_store_stats(article_vectors: DataFrame, name: str = COLLECTION_NAME)
 
 def _count_documents(article_vectors: DataFrame) -> DataFrame:
     return article_vectors.agg(F.count(F.lit(1)).alias("total_documents"))
-
-
-def intent_of(questions: DataFrame) -> DataFrame:
-    return with_intent(questions.select("question_id", "query")).select("question_id", "intent")

@@ -3,32 +3,44 @@
 Like the warehouse, a collection is an optional read-only snapshot plus an
 append layer ``<root>/<name>``; a collection that does not exist yet reads as
 empty and is created by its first append. Stored vectors are never changed.
+
+Vectors of different encoders can't be compared. A collection that is opened
+with an encoder's name records it, and refuses to be opened with another.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from warta.lexicon import COLLECTION_NAME
 from warta.schemas import ARTICLE_VECTOR, VECTOR_FIELDS
+from warta.sources.stored import StoredTable
 from warta.sources.warehouse import read_or_empty
 
-OUTPUT_FIELDS = ["url", "document", "source", "published_date", "title", "embedding"]
-
 
 class VectorCollection:
-    def __init__(self, spark: SparkSession, root: str, name: str = COLLECTION_NAME, snapshot: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str = COLLECTION_NAME,
+        snapshot: str | None = None,
+        encoder: str | None = None,
+    ):
         self.spark = spark
         self.name = name
-        self.path = f"{root.rstrip('/')}/{name}"
         self.snapshot = snapshot
+        self.table = StoredTable(spark, f"{root.rstrip('/')}/{name}", ARTICLE_VECTOR)
+        self.encoder = encoder
+        self._check_encoder()
+
+    def _check_encoder(self) -> None:
+        state = self.table.state()
+        if self.encoder and (self.snapshot or state.parts) and state.about.get("encoder") != self.encoder:
+            raise ValueError(f"the vectors of {self.name} weren't made by {self.encoder}")
 
     def read(self) -> DataFrame:
-        schema = T.StructType([*ARTICLE_VECTOR.fields, T.StructField("load", T.StringType())])
-        appended = read_or_empty(self.spark, self.path, schema).select(*VECTOR_FIELDS)
+        appended = self.table.read().select(*VECTOR_FIELDS)
         if not self.snapshot:
             return appended
         return read_or_empty(self.spark, self.snapshot, ARTICLE_VECTOR).select(*VECTOR_FIELDS).unionByName(appended)
@@ -37,11 +49,6 @@ class VectorCollection:
         return self.read().select("url")
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Append vector rows as one new load folder; returns the rows as written.
-
-        Each append is its own ``load=<id>`` partition, so the written rows can
-        be read back exactly without keeping another copy of them.
-        """
-        load = uuid.uuid4().hex
-        rows.select(*VECTOR_FIELDS).write.mode("append").parquet(f"{self.path}/load={load}")
-        return self.spark.read.schema(ARTICLE_VECTOR).parquet(f"{self.path}/load={load}").select(*VECTOR_FIELDS)
+        """Append vector rows; returns the rows as written."""
+        self._check_encoder()
+        return self.table.append(rows, **({"encoder": self.encoder} if self.encoder else {})).select(*VECTOR_FIELDS)
