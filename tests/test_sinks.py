@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -115,7 +116,7 @@ def test_merge_writes_only_touched_dates(spark, tmp_path):
     more = ingest.clean_articles(raw(spark, [("s", "rupiah menguat lagi", "u9", "", "2026-10-02", "id")]))
     merged = _trend_rows(wh.merge_daily_trends(wh.append_articles(more)))
     assert merged == _trend_rows(trends.daily_entity_trends(wh.fact())) != before
-    written = spark.read.parquet(wh.trends_path).groupBy("published_date").count().collect()
+    written = wh.trends.read().groupBy("published_date").count().collect()
     assert {r.published_date.day: r["count"] for r in written} == {1: 1, 2: 2, 3: 1}
 
 
@@ -129,3 +130,41 @@ def test_rerun_of_a_daily_refresh_changes_no_table(spark, sf0001, tmp_path):
 
     first = tables()
     assert all(first) and tables() == first
+
+
+def test_an_append_reads_only_the_buckets_of_its_urls(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = [("s", f"judul artikel nomor {i}", f"u{i}", "", "2026-10-01", "id") for i in range(200)]
+    wh.append_articles(ingest.clean_articles(raw(spark, rows)))
+    one = ingest.clean_articles(raw(spark, rows[:1]))
+    plan = wh.stored_urls(one)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ (=|IN)", plan)
+
+
+def test_urls_of_a_run_that_died_are_found_again(spark, tmp_path, monkeypatch):
+    """The table of URLs is behind the articles; the next append catches up."""
+    wh = Warehouse(spark, str(tmp_path))
+    batch_rows = ingest.clean_articles(raw(spark, [("s", "judul artikel baru", "u1", "", "2026-10-01", "id")]))
+    wh.append_articles(batch_rows)
+    assert wh.urls.read().count() == 0
+    assert wh.append_articles(batch_rows).count() == 0 and wh.fact().count() == 1
+
+
+def test_compaction_changes_files_and_no_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.overwrite_daily_trends()
+    for day in range(1, 6):
+        rows = [("s", f"rupiah pada hari {day} ke-{i}", f"u{day}-{i}", "", f"2026-10-0{day % 3 + 1}", "id") for i in range(4)]
+        wh.merge_daily_trends(wh.append_articles(ingest.clean_articles(raw(spark, rows))))
+    before, reading, files = _trend_rows(wh.fact()), wh.fact(), wh.articles.files()
+    daily = _trend_rows(wh.daily_trends())
+    wh.compact()
+    state = wh.articles.state(), wh.trends.state(), wh.urls.state()
+    assert wh.articles.files() == wh.trends.files() == 1 < files
+    assert _trend_rows(wh.fact()) == before == _trend_rows(reading)
+    assert _trend_rows(wh.daily_trends()) == daily
+    wh.compact()
+    assert (wh.articles.state(), wh.trends.state(), wh.urls.state()) == state
+    assert wh.articles.remove_replaced() == 5 and _trend_rows(wh.fact()) == before
+    again = wh.append_articles(ingest.clean_articles(raw(spark, [*rows, ("s", "artikel yang lain lagi", "new", "", "", "id")])))
+    assert [r.url for r in again.collect()] == ["new"]

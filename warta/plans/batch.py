@@ -124,6 +124,29 @@ def daily_batch_refresh(
     return report
 
 
+def compact_tables(warehouse: Warehouse, collection: VectorCollection) -> DataFrame:
+    """Rewrite the warehouse, the daily trends and the collection into few files.
+
+    Returns per table its rows and the number of files that a full read opened before and opens now. Replaced files
+    that this run wrote are removed at the end; those of earlier runs may still be in use and stay.
+    """
+    tables = {
+        "fact_articles": (warehouse.fact, [warehouse.articles, warehouse.urls]),
+        "dim_daily_trends": (warehouse.daily_trends, [warehouse.trends]),
+        collection.name: (collection.read, [collection.table]),
+    }
+    files = {name: len(read().inputFiles()) for name, (read, _) in tables.items()}
+    warehouse.compact()
+    collection.table.compact()
+    rows = []
+    for name, (read, stored) in tables.items():
+        for table in stored:
+            table.remove_replaced()
+        rows.append((name, read().count(), files[name], len(read().inputFiles())))
+    names = "table_name string, row_count long, files_before long, files_after long"
+    return collection.spark.createDataFrame(rows, names)
+
+
 def feed_batch(rss_payloads: DataFrame, gdelt_payloads: DataFrame, fallback: DataFrame) -> DataFrame:
     """Raw batch from landed payloads: parsed RSS and news-search rows, else the fallback batch."""
     return feeds.union_feeds(

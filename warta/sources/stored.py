@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+FILE_BYTES = 256 << 20
+
+
 class State(NamedTuple):
     version: int
     parts: list[str]
@@ -27,6 +30,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str, partition_by: list[str] = ()):
         self.spark, self.path, self.partition_by = spark, path.rstrip("/"), list(partition_by)
         self.schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+        self._written: set[str] = set()
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -69,25 +73,25 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         part = f"part=p{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.partitionBy(*self.partition_by).parquet(f"{self.path}/{part}")
+        self._written.add(part)
         return part
 
-    def _read(self, parts: list[str]) -> DataFrame:
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts."""
+        parts = self.state().parts if parts is None else parts
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{part}" for part in parts))
         return rows.select(*self.schema.fieldNames())
 
-    def read(self) -> DataFrame:
-        return self._read(self.state().parts)
-
     def append(self, rows: DataFrame, **about) -> DataFrame:
         """Add rows; returns them as written."""
         part = self._write(rows)
         while True:
             before = self.state()
             if self._commit(before, [*before.parts, part], before.about | about):
-                return self._read([part])
+                return self.read([part])
 
     def replace(self, rows: DataFrame, before: State | None = None, **about) -> DataFrame:
         """Put rows in place of all that the table holds; returns them as written.
@@ -102,9 +106,36 @@ class StoredTable:
             if given:
                 raise RuntimeError(f"{self.path} changed while it was rewritten")
             before = self.state()
-        return self._read([part])
+        return self.read([part])
 
     def files(self) -> int:
         """Number of data files that a full read opens."""
         parts = self.state().parts
-        return len(self._read(parts).inputFiles()) if parts else 0
+        return len(self.read(parts).inputFiles()) if parts else 0
+
+    def _bytes(self, part: str) -> int:
+        path = self._at(part)
+        return path.getFileSystem(self._conf).getContentSummary(path).getLength()
+
+    def compact(self, rows: DataFrame | None = None, file_bytes: int = FILE_BYTES) -> bool:
+        """Write all rows into files of about ``file_bytes``; false if the table has few files already.
+
+        ``rows`` can stand for the table's rows where some of them are out of
+        date. The table must not change meanwhile.
+        """
+        before = self.state()
+        files = max(1, round(sum(map(self._bytes, before.parts)) / file_bytes))
+        if self.files() <= files:
+            return False
+        rows = (self.read(before.parts) if rows is None else rows).repartition(files, *self.partition_by)
+        self.replace(rows, before)
+        return True
+
+    def remove_replaced(self) -> int:
+        """Delete parts that this object wrote and that the table no longer has; for when no reader uses them."""
+        replaced = self._written - set(self.state().parts)
+        for part in replaced:
+            path = self._at(part)
+            path.getFileSystem(self._conf).delete(path, True)
+        self._written -= replaced
+        return len(replaced)

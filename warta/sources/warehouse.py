@@ -1,18 +1,20 @@
 """The article warehouse and its daily trends table.
 
 A warehouse is a stored snapshot of ``fact_articles`` (any Parquet table,
-read-only) plus an append layer under the warehouse folder. Appends write new
-files to that layer, partitioned by publish month; nothing is copied or
-rewritten, and readers see the union of both. URL is the real key: an
-append skips every URL already stored (NULL matching NULL), so the first
-stored copy of a URL wins and re-appending a batch adds nothing.
-
-The daily trends table lives in the same folder, partitioned by generation,
-publish month and version. Nothing is ever deleted. A full refresh writes a new
-generation; a merge recounts only the dates that an append touched and writes
-new versions of those. Readers take the newest generation and, in it, each
-date's latest version. Rejects are kept by batch in the same way, so ingesting
-a batch again replaces its rejects.
+read-only) plus an append layer under the warehouse folder; readers see the
+union of both. URL is the real key: an append skips every URL already stored
+(NULL matching NULL), so the first stored copy of a URL wins and re-appending a
+batch adds nothing.
+
+Which URLs are stored is kept in a table of its own, in ``URL_BUCKETS`` buckets
+by a hash, so an append reads the buckets of its own URLs and not the warehouse.
+The table names the parts of the warehouse that it covers; an append first adds
+those that it lacks, such as the snapshot or what a run wrote before it died.
+
+The daily trends lie in the same folder. A full refresh replaces them; a merge
+recounts only the dates that an append touched and adds new versions of those,
+and readers take each date's latest version. Rejects are kept by batch, so
+ingesting a batch again replaces its rejects.
 """
 
 from __future__ import annotations
@@ -27,9 +29,12 @@ from pyspark.sql import types as T
 
 from warta.operators import ingest, trends
 from warta.schemas import ARTICLE_FIELDS, DAILY_TRENDS, FACT_ARTICLE, FACT_FIELDS, LANDED_RAW_ARTICLE
+from warta.sources.stored import StoredTable
 
 TREND_FIELDS = [f.name for f in DAILY_TRENDS.fields]
 MONTH = "published_month"
+URL_BUCKETS = 16
+SNAPSHOT = "snapshot"
 
 
 def publish_month(date_col: str = "published_date") -> F.Column:
@@ -37,6 +42,10 @@ def publish_month(date_col: str = "published_date") -> F.Column:
     return F.date_format(F.col(date_col), "yyyy-MM")
 
 
+def url_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("url"), F.lit(URL_BUCKETS)).cast("int").alias("bucket")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the cluster's file system (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm
@@ -89,25 +98,18 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshot = snapshot
-
-    @property
-    def appended_path(self) -> str:
-        return f"{self.root}/fact_articles"
-
-    @property
-    def trends_path(self) -> str:
-        return f"{self.root}/daily_trends"
+        fields = [*FACT_ARTICLE.fields, T.StructField(MONTH, T.StringType())]
+        self.articles = StoredTable(spark, f"{self.root}/fact_articles", T.StructType(fields), [MONTH])
+        self.urls = StoredTable(spark, f"{self.root}/stored_urls", "url string, bucket int", ["bucket"])
+        fields = [*DAILY_TRENDS.fields, T.StructField("version", T.StringType())]
+        self.trends = StoredTable(spark, f"{self.root}/daily_trends", T.StructType(fields))
 
     @property
     def rejects_path(self) -> str:
         return f"{self.root}/ingest_rejects"
 
-    _appended_schema = T.StructType(
-        [*FACT_ARTICLE.fields, T.StructField("load", T.StringType()), T.StructField(MONTH, T.StringType())]
-    )
-
     def appended(self) -> DataFrame:
-        return read_or_empty(self.spark, self.appended_path, self._appended_schema).select(*FACT_FIELDS)
+        return self.articles.read().select(*FACT_FIELDS)
 
     def fact(self) -> DataFrame:
         """Every stored article: the snapshot rows and the appended rows."""
@@ -119,38 +121,41 @@ class Warehouse:
             out = out.unionByName(layer)
         return out
 
-    def new_rows(self, cleaned: DataFrame) -> DataFrame:
-        """Cleaned rows whose URL is not stored yet; a NULL URL counts as stored once any is.
+    def _cover_urls(self) -> None:
+        """Add the URLs of all parts of the warehouse that the table of URLs doesn't cover yet."""
+        parts = [*([SNAPSHOT] if self.snapshot else []), *self.articles.state().parts]
+        covered = set(self.urls.state().about.get("covers", []))
+        missing = [part for part in parts if part not in covered]
+        if missing:
+            rows = self.articles.read([part for part in missing if part != SNAPSHOT]).select("url")
+            if SNAPSHOT in missing:
+                rows = rows.unionByName(self.spark.read.parquet(self.snapshot).select("url"))
+            self.urls.append(rows.distinct().withColumn("bucket", url_bucket()).repartition("bucket"), covers=parts)
+
+    def stored_urls(self, cleaned: DataFrame) -> DataFrame:
+        """The stored URLs of the buckets that the URLs of some rows fall in."""
+        self._cover_urls()
+        buckets = [r[0] for r in cleaned.select(url_bucket()).distinct().collect()]  # URL_BUCKETS at most
+        return self.urls.read().where(F.col("bucket").isin(buckets)).select("url")
 
-        The stored URLs are first narrowed to those the batch carries (a
-        semi-join whose small side, the batch's distinct URLs, adaptive
-        execution broadcasts), so the warehouse's URL column is scanned but
-        never shuffled whole.
-        """
-        batch_urls = cleaned.select(F.col("url").alias("batch_url")).distinct()
-        stored = self.fact().select(F.col("url").alias("stored_url"))
-        seen = stored.join(batch_urls, stored["stored_url"].eqNullSafe(batch_urls["batch_url"]), "left_semi")
-        return cleaned.join(seen, cleaned["url"].eqNullSafe(seen["stored_url"]), "left_anti")
+    def new_rows(self, cleaned: DataFrame) -> DataFrame:
+        """Cleaned rows whose URL is not stored yet; a NULL URL counts as stored once any is."""
+        stored = self.stored_urls(cleaned).withColumnRenamed("url", "stored_url")
+        return cleaned.join(stored, F.col("url").eqNullSafe(F.col("stored_url")), "left_anti")
 
     def append_articles(self, cleaned: DataFrame, created_at: dt.datetime | None = None) -> DataFrame:
-        """Append the cleaned rows whose URL is new; returns the appended article rows.
+        """Append the cleaned rows whose URL is new; returns the appended article rows as written.
 
-        Each append is its own ``load=<id>`` folder and the returned frame reads
-        that folder back, so it is exactly what was written, not a
-        recomputation against the updated warehouse. The batch is persisted
-        while it is compared and written, since the plan reads it three times.
+        The batch is persisted while it is compared and written, since the plan reads it twice.
         """
         created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         batch = cleaned.select(*ARTICLE_FIELDS).persist()
         try:
-            fresh = self.new_rows(batch)
-            rows = ingest.to_fact_articles(fresh, created_at).withColumn(MONTH, publish_month())
-            load = f"{self.appended_path}/load={uuid.uuid4().hex}"
+            rows = ingest.to_fact_articles(self.new_rows(batch), created_at).withColumn(MONTH, publish_month())
             # A batch is nearly all one month: rebalancing gathers small months and splits large ones.
-            rows.hint("rebalance", F.col(MONTH)).write.mode("append").partitionBy(MONTH).parquet(load)
+            return self.articles.append(rows.hint("rebalance", F.col(MONTH))).select(*ARTICLE_FIELDS)
         finally:
             batch.unpersist()
-        return read_or_empty(self.spark, load, self._appended_schema).select(*ARTICLE_FIELDS)
 
     def write_rejects(self, rejects: DataFrame, batch: str) -> None:
         """Keep the rejects of a batch, in place of those that an earlier run of it left."""
@@ -162,30 +167,16 @@ class Warehouse:
         stored = read_or_empty(self.spark, self.rejects_path, T.StructType([*fields, *runs]))
         return latest_versions(stored, "batch", "attempt").select(*[f.name for f in fields])
 
-    def _stored_trends(self) -> tuple[DataFrame, str | None]:
-        """Every stored trends row, and the newest generation (one for each full replacement)."""
-        names = ["generation", MONTH, "version"]
-        schema = T.StructType([*DAILY_TRENDS.fields, *(T.StructField(n, T.StringType()) for n in names)])
-        stored = read_or_empty(self.spark, self.trends_path, schema)
-        return stored, stored.agg(F.max("generation")).first()[0]
-
     def daily_trends(self) -> DataFrame:
-        stored, generation = self._stored_trends()
-        return latest_versions(stored.where(F.col("generation") == generation), "published_date").select(*TREND_FIELDS)
+        return latest_versions(self.trends.read(), "published_date").select(*TREND_FIELDS)
 
-    def _write_trends(self, daily: DataFrame, generation: str) -> None:
-        """Append a new version of every date present in ``daily`` to one generation."""
-        rows = daily.withColumns({"generation": F.lit(generation), MONTH: publish_month(), "version": F.lit(new_version())})
-        parts = ["generation", MONTH, "version"]
-        rows.repartition(MONTH).write.mode("append").partitionBy(*parts).parquet(self.trends_path)
+    @staticmethod
+    def _versioned(daily: DataFrame) -> DataFrame:
+        return daily.withColumn("version", F.lit(new_version())).coalesce(1)  # a row for each date
 
     def overwrite_daily_trends(self) -> DataFrame:
-        """Replace the daily trends with a fresh aggregate of the whole warehouse; returns it read back.
-
-        The rows form a new generation, so readers see exactly these and no month from before.
-        """
-        self._write_trends(trends.daily_entity_trends(self.fact()).select(*TREND_FIELDS), new_version())
-        return self.daily_trends()
+        """Replace the daily trends with a fresh aggregate of the whole warehouse; returns it read back."""
+        return self.trends.replace(self._versioned(trends.daily_entity_trends(self.fact()))).select(*TREND_FIELDS)
 
     def merge_daily_trends(self, appended: DataFrame) -> DataFrame:
         """Recount only the dates the given rows touch (NULL included); keep all other days.
@@ -198,6 +189,16 @@ class Warehouse:
         dates = appended.select(F.col("published_date").alias("touched")).distinct()
         in_months = self.fact().filter(_in_months(months))  # lets the scan skip the other months
         in_touched = in_months.join(dates, F.col("published_date").eqNullSafe(F.col("touched")), "left_semi")
-        generation = self._stored_trends()[1] or new_version()
-        self._write_trends(trends.daily_entity_trends(in_touched).select(*TREND_FIELDS), generation)
+        self.trends.append(self._versioned(trends.daily_entity_trends(in_touched)))
         return self.daily_trends()
+
+    def compact(self) -> None:
+        """Rewrite the append layer, the URLs and the trends into few files; later appends go on from there.
+
+        Readers that started before keep what they read. The snapshot stays as it is.
+        """
+        self._cover_urls()
+        if self.articles.compact():
+            self.urls.replace(self.urls.read().distinct().repartition("bucket"), covers=[SNAPSHOT, *self.articles.state().parts])
+        latest = latest_versions(self.trends.read(), "published_date")
+        self.trends.compact(latest)
