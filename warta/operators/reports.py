@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warta.functions.text import contains_count_sql
 from warta.lexicon import DEFAULT_TREND_DAYS, TRACKED_ENTITIES, mention_column
 from warta.operators.intent import with_intent
-from warta.operators.trends import title_flags
+from warta.operators.trends import daily_entity_mentions_long, title_flags
 
 RISING_WORDS = ["naik", "meningkat", "menguat", "membaik"]
 FALLING_WORDS = ["turun", "menurun", "melemah", "memburuk"]
@@ -98,3 +100,39 @@ def questions_by_intent_daily(questions: DataFrame, question_vectors: DataFrame,
     return asked.groupBy(F.to_date("asked_at").alias("asked_date"), "intent").agg(
         F.count("*").alias("questions"), F.count_if(F.col("searched").isNull()).alias("without_hits")
     )
+
+
+def daily_market_brief(daily: DataFrame, article_vectors: DataFrame, headlines: int = 3) -> DataFrame:
+    """Per day and tracked entity: its mentions, the usual number in the week before, and the most typical headlines.
+
+    ``daily`` is the stored daily trends table. The most typical headlines are
+    those whose vectors are nearest to the mean of all headlines of the day
+    that mention the entity.
+    """
+    long = daily_entity_mentions_long(daily.where("published_date is not null")).select("published_date", "entity", "mentions")
+    week = Window.partitionBy("entity").orderBy(F.unix_date("published_date")).rangeBetween(-7, -1)
+    counts = long.withColumn("usual", F.coalesce(F.sum("mentions").over(week), F.lit(0)) / 7).where("mentions > 0")
+
+    group = ["published_date", "entity"]
+    named = F.array_compact(F.array(*(F.when(F.col(mention_column(e)) == 1, F.lit(e)) for e in TRACKED_ENTITIES)))
+    stored = article_vectors.where("published_date is not null").select("*", *title_flags(TRACKED_ENTITIES))
+    stored = stored.select("published_date", F.explode(named).alias("entity"), "title", "source", "url", "embedding")
+    mean = vector_to_array(Summarizer.mean(array_to_vector("embedding"))).alias("mean")
+    closeness = F.round(cosine(F.col("embedding"), F.col("mean")), 6)
+    ranked = stored.join(stored.groupBy(*group).agg(mean), group).groupBy(*group, "title").agg(
+        F.min(F.struct((-closeness).alias("rank"), "url", "source")).alias("best")
+    )
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("best.rank", "best.url"))
+    line = F.format_string("- %s (%s, %s)", "title", F.coalesce("best.source", F.lit("")), F.col("published_date").cast("string"))
+    top = ranked.withColumn("place", place).where(F.col("place") <= headlines).groupBy(*group).agg(
+        F.array_sort(F.collect_list(F.struct("place", line.alias("line")))).alias("lines")
+    )
+    text = F.coalesce(F.array_join(F.col("lines")["line"], "\n"), F.lit("")).alias("headlines")
+    return counts.join(top, group, "left").select(*group, "mentions", "usual", text)
+
+
+def cosine(a: Column, b: Column) -> Column:
+    """Cosine of two vectors in double precision; 0 when either has no length."""
+    dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p.cast("double") * q), F.lit(0.0), lambda s, v: s + v)
+    lengths = F.sqrt(dot(a, a)) * F.sqrt(dot(b, b))
+    return F.when(lengths > 0, dot(a, b) / lengths).otherwise(0.0)

@@ -522,6 +522,19 @@ def questions_by_intent_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.questions_by_intent_daily(t.questions, t.question_vectors, t.article_vectors)
 
 
+def daily_market_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and tracked entity: mentions against the week before, and the most typical headlines."""
+    warehouse, _ = _stores(spark, tables_dir, "market-brief")
+    warehouse.overwrite_daily_trends()
+    return reports.daily_market_brief(warehouse.daily_trends(), NewsTables(spark, tables_dir).article_vectors)
+
+
+def feed_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and day: what fetching delivered, what was lost and which URLs were new."""
+    t = NewsTables(spark, tables_dir)
+    return feeds.feed_health_daily(t.rss_payloads, t.gdelt_payloads)
+
+
 def search_recall_by_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean recall of the approximate search against exact search, per number of probed cells."""
     t = NewsTables(spark, tables_dir)
