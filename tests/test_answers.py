@@ -1,11 +1,14 @@
 import datetime as dt
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import fact, questions
 from warta.operators import answer, context
-from warta.plans import service
+from warta.plans import jobs, service
 from warta.schemas import ARTICLE_VECTOR
+from warta.sources.tables import NewsTables
 
 
 def _store(spark):
@@ -62,3 +65,61 @@ def test_prompts_hold_slots_once_in_order(spark):
     rag = df.select(context.fill_template(context.RAG_TEMPLATE, context=F.col("context"), query=F.col("query"))).first()[0]
     assert agent.count(q) == 1 and agent.count(c) == 1 and agent.index(q) < agent.index(c)
     assert rag.count(q) == 1 and rag.count(c) == 1 and rag.index(c) < rag.index(q)
+
+
+def _counting(folder):
+    """A stand-in model that leaves a file for every call and can't answer questions about gold."""
+
+    def generate(prompt, max_tokens):
+        (folder / uuid.uuid4().hex).write_text(prompt)
+        return None if "emas" in prompt else f"jawaban {len(prompt)}"
+
+    return generate
+
+
+def test_ledger_calls_a_generator_once_for_each_prompt(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    rows = [(1, "kabar rupiah", "k1"), (2, "kabar rupiah", "k1"), (3, "kabar rupiah", "k2"), (4, None, "k1"), (5, "", "k1"), (6, "emas", "k1")]
+    asked = spark.createDataFrame(rows, "question_id long, query string, context string")
+    ledger = answer.AnswerLedger(spark, str(tmp_path / "ledger"))
+    before = ledger.answer(asked).collect()
+    assert len(before) == 6 and not any(r.from_model for r in before)
+    first = sorted(ledger.answer(asked, [_counting(calls)]).collect())
+    assert [r.from_model for r in sorted(first, key=lambda r: r.question_id)] == [True] * 5 + [False]
+    assert len(list(calls.iterdir())) == 4  # three prompts with an answer and one without
+    again = sorted(answer.AnswerLedger(spark, str(tmp_path / "ledger")).answer(asked, [_counting(calls)]).collect())
+    assert again == first and len(list(calls.iterdir())) == 5  # only the one without is tried again
+    late = ledger.answer(asked, [lambda prompt, most: "akhirnya"]).collect()
+    assert {r.question_id for r in late if r.answer == "akhirnya"} == {6}
+
+
+def test_ledger_keeps_finished_groups_after_a_crash(spark, tmp_path, monkeypatch):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    monkeypatch.setattr(answer.AnswerLedger, "GROUP", 5)
+    asked = spark.createDataFrame([(i, f"soal {i}", "k") for i in range(20)], "question_id long, query string, context string")
+    ledger = answer.AnswerLedger(spark, str(tmp_path / "ledger"))
+    append, written = ledger.table.append, []
+
+    def dies_later(rows):
+        if len(written) == 2:
+            raise RuntimeError("the cluster went away")
+        written.append(append(rows).count())
+
+    monkeypatch.setattr(ledger.table, "append", dies_later)
+    with pytest.raises(RuntimeError):
+        ledger.answer(asked, [_counting(calls)])
+    kept = sum(written)
+    assert 0 < kept < 20 and len(list(calls.iterdir())) == kept
+    monkeypatch.setattr(ledger.table, "append", append)
+    assert all(r.from_model for r in ledger.answer(asked, [_counting(calls)]).collect())
+    assert len(list(calls.iterdir())) == 20
+
+
+def test_report_counts_every_question(spark, sf0001):
+    questions = NewsTables(spark, sf0001).questions
+    report = jobs.answer_ledger(spark, sf0001).collect()
+    assert sum(r.questions for r in report) == questions.count()
+    assert len({(r.query, r.context) for r in report}) == len(report)
+    assert min(r.first_asked for r in report) == questions.agg(F.min("asked_at")).first()[0]

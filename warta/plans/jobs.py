@@ -297,6 +297,15 @@ def answer_questions(spark: SparkSession, tables_dir: str, generators=()) -> Dat
     )
 
 
+def answer_ledger(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
+    """Per different query and context: the answer kept in the ledger, and how often and since when it was asked."""
+    t = NewsTables(spark, tables_dir)
+    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    asked = routed.join(t.questions.select("question_id", "asked_at"), "question_id")
+    ledger = answer.AnswerLedger(spark, new_run_dir(spark, "answers"))
+    return answer.ledger_report(ledger.answer(asked, generators))
+
+
 def ask_by_text(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
     """Every question answered from its text alone, with vectors of one encoder for questions and articles."""
     warehouse, _ = _stores(spark, tables_dir, "ask-by-text")

@@ -16,7 +16,7 @@ from warta.functions.text import code_points
 from warta.lexicon import COLLECTION_NAME, DEFAULT_TREND_DAYS
 from warta.operators import context as ctx
 from warta.operators import search, trends
-from warta.operators.answer import Generator, generate_answers
+from warta.operators.answer import AnswerLedger, Generator, generate_answers
 from warta.operators.embed import EncoderFactory, HashingEncoder, embed_queries, encoder_name
 from warta.plans.batch import embed_new_articles
 from warta.sources.collection import VectorCollection
@@ -59,19 +59,24 @@ def answer_questions(
     article_vectors: DataFrame,
     fact: DataFrame,
     generators: Sequence[Generator | None] = (),
+    ledger: AnswerLedger | None = None,
 ) -> DataFrame:
     """Classify, route, prompt and answer every question."""
-    return answer_routed(routed_context(questions, question_vectors, article_vectors, fact), generators)
+    return answer_routed(routed_context(questions, question_vectors, article_vectors, fact), generators, ledger)
 
 
-def answer_routed(routed: DataFrame, generators: Sequence[Generator | None] = ()) -> DataFrame:
+def answer_routed(
+    routed: DataFrame, generators: Sequence[Generator | None] = (), ledger: AnswerLedger | None = None
+) -> DataFrame:
     """Answers to questions whose contexts are known.
 
     Without configured generators the answer is the fallback column of the
     same plan. With generators the contexts are written first, so the search
-    behind them runs once.
+    behind them runs once. A ledger gives the answers that it has and keeps the new ones.
     """
-    if any(g is not None for g in generators):
+    if ledger:
+        answered = ledger.answer(routed, generators)
+    elif any(g is not None for g in generators):
         routed = routed.checkpoint()
         with_prompt = routed.select("*", agent_prompt().alias("prompt"))
         answered = routed.join(generate_answers(with_prompt, generators), "question_id")
