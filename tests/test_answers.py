@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import fact, questions
-from warta.operators import answer, context
+from warta.operators import answer, context, trends
 from warta.plans import jobs, service
 from warta.schemas import ARTICLE_VECTOR
 from warta.sources.tables import NewsTables
@@ -25,7 +25,7 @@ def test_every_route_and_fallback(spark):
     arts, warehouse = _store(spark)
     qs = questions(spark, ["tren IHSG", "berita terbaru", "bandingkan dolar", "apa itu saham", None])
     qv = spark.createDataFrame([(i, [1.0, 0.0]) for i in range(1, 6)], "question_id bigint, embedding array<float>")
-    out = {r.question_id: r for r in service.answer_questions(qs, qv, arts, warehouse).collect()}
+    out = {r.question_id: r for r in service.answer_questions(qs, qv, arts, trends.daily_entity_trends(warehouse)).collect()}
     assert out[1].intent == "trend_analysis"
     assert out[1].context == "Dalam 7 hari terakhir, 'IHSG' disebut 3 kali. Tren: meningkat."
     assert out[2].context.startswith("[src | 2026-09-30 | score: 1.0]\nJudul: IHSG naik lagi")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from warta.lexicon import mention_column
-
 # White space that separates the words of a question.
 _WORD_GAP = "[ \\t\\n\\r]"
 _LAST_WORD = f"([^ \\t\\n\\r]+){_WORD_GAP}*$"
@@ -37,16 +35,6 @@ def mention_flag_sql(column: str, name: str) -> str:
     return f"CAST(coalesce(contains(lower({sql_column(column)}), {sql_string(name.lower())}), false) AS INT)"
 
 
-def mentions(text: Column, name: str) -> Column:
-    """1 when the lower-cased text contains the lower-cased name, else 0."""
-    return F.coalesce(F.lower(text).contains(name.lower()).cast("int"), F.lit(0))
-
-
-def mention_flags(title: Column, entities: list[str]) -> list[Column]:
-    """One ``mentions_<slug>`` 0/1 column per entity."""
-    return [mentions(title, e).alias(mention_column(e)) for e in entities]
-
-
 def slug_of(col: Column) -> Column:
     """Lower case with every space turned into '_', untrimmed."""
     return F.replace(F.lower(col), F.lit(" "), F.lit("_"))
@@ -68,11 +56,6 @@ def score_text(score: Column) -> Column:
     return (score + F.lit(0.0)).cast("string")
 
 
-def date_text(col: Column) -> Column:
-    """``yyyy-MM-dd`` text of a date, ``""`` when NULL."""
-    return F.coalesce(F.date_format(col, "yyyy-MM-dd"), F.lit(""))
-
-
 def left(col: Column, n: int) -> Column:
     """First ``n`` code points."""
     return F.substring(col, 1, n)

@@ -2,6 +2,7 @@
 
 Each ``<name>.sql`` file reads the news tables as views named after them and
 returns the same rows as the Spark query of that name; tests compare the two.
+A file that starts with ``-- after <part>`` continues ``shared/<part>.sql``.
 """
 
 from __future__ import annotations
@@ -16,4 +17,8 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    text = (_HERE / f"{name}.sql").read_text()
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- after "):
+        return (_HERE / "shared" / f"{first[9:]}.sql").read_text() + rest
+    return text

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from warta.functions.text import mention_flag_sql, slug_of
 from warta.lexicon import (
     DEFAULT_TREND_DAYS,
-    MENTION_COLUMNS,
     RISING_ABOVE,
     TRACKED_ENTITIES,
     mention_column,
@@ -277,7 +276,3 @@ def rolling_source_days(fact: DataFrame) -> DataFrame:
         "day_count",
         F.sum("day_count").over(frame).cast("long").alias("rolling_7d_count"),
     )
-
-
-def trend_columns() -> list[str]:
-    return ["published_date", "total_articles", *MENTION_COLUMNS]

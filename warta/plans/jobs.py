@@ -261,14 +261,14 @@ def trend_sentence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per question: the context its intent routes to."""
     t = NewsTables(spark, tables_dir)
-    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, trends.daily_entity_trends(t.fact_articles))
     return routed.select("question_id", "intent", "context")
 
 
 def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per question: the agent prompt and the retrieval prompt."""
     t = NewsTables(spark, tables_dir)
-    return service.prompts(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    return service.prompts(t.questions, t.question_vectors, t.article_vectors, trends.daily_entity_trends(t.fact_articles))
 
 
 def fallback_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +280,7 @@ def fallback_answer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_answers(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
     """Per question: the first configured generator's answer to the agent prompt, else the fallback."""
     t = NewsTables(spark, tables_dir)
-    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, trends.daily_entity_trends(t.fact_articles))
     prompts = routed.select(
         "question_id",
         "context",
@@ -292,15 +292,14 @@ def generate_answers(spark: SparkSession, tables_dir: str, generators=()) -> Dat
 def answer_questions(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
     """Every question answered end to end, with its intent, context and context length."""
     t = NewsTables(spark, tables_dir)
-    return service.answer_questions(
-        t.questions, t.question_vectors, t.article_vectors, t.fact_articles, generators
-    )
+    daily = _stores(spark, tables_dir, "answers")[0].overwrite_daily_trends()
+    return service.answer_questions(t.questions, t.question_vectors, t.article_vectors, daily, generators)
 
 
 def answer_ledger(spark: SparkSession, tables_dir: str, generators=()) -> DataFrame:
     """Per different query and context: the answer kept in the ledger, and how often and since when it was asked."""
     t = NewsTables(spark, tables_dir)
-    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, t.fact_articles)
+    routed = service.routed_context(t.questions, t.question_vectors, t.article_vectors, trends.daily_entity_trends(t.fact_articles))
     asked = routed.join(t.questions.select("question_id", "asked_at"), "question_id")
     ledger = answer.AnswerLedger(spark, new_run_dir(spark, "answers"))
     return answer.ledger_report(ledger.answer(asked, generators))

@@ -31,19 +31,17 @@ def formatted_hits(question_vectors: DataFrame, article_vectors: DataFrame, k: i
 
 
 def routed_context(
-    questions: DataFrame, question_vectors: DataFrame, article_vectors: DataFrame, fact: DataFrame
+    questions: DataFrame, question_vectors: DataFrame, article_vectors: DataFrame, daily: DataFrame
 ) -> DataFrame:
-    """``(question_id, query, intent, context)`` for every question."""
-    daily = trends.daily_entity_trends(fact)
+    """``(question_id, query, intent, context)`` for every question; ``daily`` has the daily trends."""
     return ctx.route_questions(questions, formatted_hits(question_vectors, article_vectors), daily)
 
 
 def prompts(
-    questions: DataFrame, question_vectors: DataFrame, article_vectors: DataFrame, fact: DataFrame
+    questions: DataFrame, question_vectors: DataFrame, article_vectors: DataFrame, daily: DataFrame
 ) -> DataFrame:
     """Agent and retrieval prompts per question."""
     hits = formatted_hits(question_vectors, article_vectors)
-    daily = trends.daily_entity_trends(fact)
     routed = ctx.route_questions(questions, hits, daily)
     rag = ctx.rag_context(questions, hits)
     return routed.join(rag.withColumnRenamed("context", "rag_context"), "question_id").select(
@@ -57,12 +55,12 @@ def answer_questions(
     questions: DataFrame,
     question_vectors: DataFrame,
     article_vectors: DataFrame,
-    fact: DataFrame,
+    daily: DataFrame,
     generators: Sequence[Generator | None] = (),
     ledger: AnswerLedger | None = None,
 ) -> DataFrame:
     """Classify, route, prompt and answer every question."""
-    return answer_routed(routed_context(questions, question_vectors, article_vectors, fact), generators, ledger)
+    return answer_routed(routed_context(questions, question_vectors, article_vectors, daily), generators, ledger)
 
 
 def answer_routed(
