@@ -48,6 +48,14 @@ def test_exact_spans_equal_plain_patterns(spark):
         assert r["spans"] == plain_spans(r["text"] or ""), (r["text"] or "")[:80]
 
 
+def test_many_spans_in_one_text(spark, monkeypatch):
+    """Spans are placed in blocks; a text may fill several."""
+    monkeypatch.setattr(pii, "BLOCK", 7)
+    texts = [" ".join(f"a{i}@b.co 10.0.{i}.1" for i in range(n)) for n in (1, 6, 7, 8, 50)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").select("text", pii.written(pii.exact_spans(F.col("text"))).alias("spans"))
+    assert all(r["spans"] == plain_spans(r["text"]) for r in docs.collect())
+
+
 def test_trained_labelers_add_likely_spans_only(spark):
     names = ["John Carter", "Maria Lopez", "Anna Smith", "Peter Brown"]
     rows = [(i, f"Please contact Mrs {names[i % 4]} or call 030 {1234567 + i} today, password: ab{i}cd99{i}", None, None, 0) for i in range(60)]
@@ -67,6 +75,7 @@ def test_spans_without_title_or_leading_zero_are_found_whole(spark):
     cases = [
         ("Then Maria Lopez wrote back.", "Maria Lopez"), ("please contact Priya Raman today", "Priya Raman"),
         ("reach us at 555-234-4567 now", "555-234-4567"), ("call (555) 234-4567 now", "(555) 234-4567"), ("tel: 5552344567.", "5552344567"),
+        ("Then Mr McDonald spoke", "Mr McDonald"), ("and Mrs O'Brien-Smith left", "Mrs O'Brien-Smith"),
         ("so password: P@ss-w0rd is it", "password: P@ss-w0rd"), (f"and {long} end", long),
         ('{"api_key": "two words, 1 key"}', 'api_key": "two words, 1 key'), ("token=" + "7a" * 30_000, "token=" + "7a" * 30_000),
     ]

@@ -4,9 +4,10 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import awkward, prose
-from warta.llm.token_rollup import TokenRollup, load_tokenizer
+from warta.llm.token_rollup import TokenRollup, bucket, load_tokenizer
 
 CHANGES = "change string, doc_id long, source string, lang string, text string"
 
@@ -18,11 +19,11 @@ def vocabulary():
 
 def test_totals_equal_a_recount(spark, tmp_path, vocabulary):
     rollup = TokenRollup(spark, str(tmp_path / "rollup"), {"a": vocabulary, "b": vocabulary})
-    tokenizer, held = load_tokenizer(vocabulary), {}
+    tokenizer, held, unnamed = load_tokenizer(vocabulary), {}, []
 
     def expected():
         sums = defaultdict(lambda: [0, 0])
-        for source, lang, text in held.values():
+        for source, lang, text in [*held.values(), *unnamed]:
             for name in "ab":
                 sums[source, lang, name][0] += 1
                 sums[source, lang, name][1] += len(tokenizer.encode_ordinary(text or ""))
@@ -35,6 +36,7 @@ def test_totals_equal_a_recount(spark, tmp_path, vocabulary):
     first = [("insert", r[0], r[3], r[2], r[1]) for r in awkward()]
     assert rollup.commit("1", spark.createDataFrame(first + first[:3], CHANGES))
     held |= {r[1]: r[2:] for r in first if r[1] is not None}
+    unnamed += [r[2:] for r in first if r[1] is None]
     assert totals() == expected()
     assert not rollup.commit("1", spark.createDataFrame(first[:5], CHANGES))  # sent again
     assert totals() == expected()
@@ -44,8 +46,9 @@ def test_totals_equal_a_recount(spark, tmp_path, vocabulary):
     held |= {r[1]: r[2:] for r in second if r[0] != "delete"}
     held.pop(10)
     assert totals() == expected()
-    rollup.commit("3", spark.createDataFrame([("delete", k, None, None, None) for k in held], CHANGES))
-    assert totals() == {}
+    rollup.commit("3", spark.createDataFrame([("delete", k, None, None, None) for k in [*held, None]], CHANGES))
+    held.clear()
+    assert unnamed and totals() == expected()
 
 
 def test_unfinished_batch_leaves_no_trace(spark, tmp_path, vocabulary):
@@ -57,3 +60,16 @@ def test_unfinished_batch_leaves_no_trace(spark, tmp_path, vocabulary):
     assert rollup.totals().collect() == before
     assert rollup.commit("2", spark.createDataFrame([], CHANGES))
     assert rollup.totals().collect() == before
+
+
+def test_a_commit_reads_the_buckets_that_it_touches(spark, tmp_path, vocabulary):
+    rollup = TokenRollup(spark, str(tmp_path / "rollup"), {"a": vocabulary})
+    rollup.commit("1", spark.createDataFrame([("insert", i, "s", "en", "one two") for i in range(200)], CHANGES))
+    hidden = [p for p in (tmp_path / "rollup" / "ledger").glob("attempt=*/bucket=*")]
+    mine = spark.range(1).select(F.lit(7).cast("long").alias("doc_id")).select(bucket()).first()[0]
+    for path in hidden:
+        if path.name != f"bucket={mine}":
+            for file in path.glob("*.parquet"):
+                file.write_bytes(b"damaged for this test")
+    rollup.commit("2", spark.createDataFrame([("revise", 7, "s", "en", "one")], CHANGES))
+    assert [(r.n_docs, r.n_tokens) for r in rollup.totals().collect()] == [(200, 399)]

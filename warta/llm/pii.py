@@ -19,6 +19,7 @@ so repeated rows and null ids keep a row each.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +47,8 @@ AGAINST = r"(?i)\b(?:version|isbn|issn|page|figure|table|section|order|invoice|s
 AFTER_CUE = rf"(?<=\b(?i:{CUES})[.,:]?\s{{1,3}})"
 TITLES = r"(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Señora?)\b"
 FIRST_NAMES = r"(?:Anna|Maria|John|James|Mary|Peter|Paul|Thomas|Michael|Hans|Jean|Pierre|Marie|Juan|José|Carmen)\b"
-CAPITALISED = r"\p{Lu}\p{Ll}{1,20}"
+#: Also with a capital inside, as in McDonald, O'Brien and Jean-Pierre.
+CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:[-'’]?\p{Lu}\p{Ll}++)*+"
 
 #: Candidates of the uncertain kinds: what looks like one, what a word list knows, and what follows a cue.
 LIKELY = {
@@ -66,16 +68,24 @@ LISTED = {
 }
 #: Two years, or a day, month and year.
 DATE = r"^(?:1[0-9]|20)[0-9]{2}[^0-9](?:(?:1[0-9]|20)[0-9]{2}|[0-9]{2}[^0-9][0-9]{2})$|^[0-9]{2}[^0-9][0-9]{2}[^0-9](?:1[0-9]|20)[0-9]{2}$"
+#: Spans that are placed at once; lists of many spans are put together from such blocks.
+BLOCK = 512
 LABELERS, BEFORE = ["shape", "listed", "context"], 40
 FEATURES = ["kind", "length", "digits", *LABELERS]
 SPAN = "array<struct<start: int, end: int, kind: string, value: string, before: string>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern from left to right, with their places and the text shortly before them."""
     between = F.split(text, pattern, -1)
     pairs = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    def blocks(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first, F.lit(BLOCK)))
 
     def add(done: Column, pair: Column) -> Column:
         begin = done["at"] + F.length(pair["gap"])
@@ -87,9 +97,13 @@ def find_spans(text: Column, kind: str, pattern: str) -> Column:
         grown = F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
         return F.when(F.isnull(pair["value"]), done).otherwise(grown)
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(
-        F.array().cast(SPAN)
-    )
+    def add_block(done: Column, block: Column) -> Column:
+        placed = F.aggregate(block, F.struct(done["at"].alias("at"), F.array().cast(SPAN).alias("spans")), add)
+        return once(placed, lambda p: F.struct(p["at"].alias("at"), F.array_append(done["blocks"], p["spans"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("blocks"))
+    spans = F.aggregate(once(pairs, blocks), start, add_block, lambda done: F.flatten(done["blocks"]))
+    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(SPAN))
 
 
 def digits_of(value: Column) -> Column:
@@ -135,7 +149,7 @@ def describe(span: Column) -> Column:
     n_digits = F.length(digits_of(value))
     secret = F.regexp_replace(value, "^[^=:]*[=:]", "")
     shaped = (
-        F.when(kind == "name", F.regexp_like(value, F.lit(r"\p{Lu}\p{Ll}+\x20\p{Lu}\p{Ll}+$")))
+        F.when(kind == "name", F.regexp_like(value, F.lit(rf"{CAPITALISED}\.?\x20{CAPITALISED}$")))
         .when(kind == "local_phone", n_digits.between(7, 12) & ~F.regexp_like(value, F.lit(DATE)))
         .otherwise(F.regexp_like(secret, F.lit("[0-9]")) & F.regexp_like(secret, F.lit("[A-Za-z]")))
     )

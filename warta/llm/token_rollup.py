@@ -14,7 +14,11 @@ is sent again after its commit changes nothing. One writer at a time.
 A null text has no tokens. Null sources and languages are groups of their own.
 An insert of a known document revises it, and a change to an unknown one takes
 back nothing. If a batch changes a document more than once, a delete decides, or
-else one of the texts, the same on every run. Changes with a null doc_id are left out, since nothing could revise them.
+else one of the texts, the same on every run. Texts without a doc_id are all counted, but nothing can revise or delete
+them later.
+
+The ledger lies in ``BUCKETS`` buckets by a hash of the doc_id, and a commit reads the buckets of the documents that it
+changes.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warta.llm.words import slices, texts_of
@@ -36,8 +40,13 @@ from warta.shipping import ensure_on_workers
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 GROUP = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
-LEDGER = "doc_id long, source string, lang string, tokenizer string, n_docs long, n_tokens long"
+LEDGER = "bucket int, doc_id long, source string, lang string, tokenizer string, n_docs long, n_tokens long"
 COMMITS = "batch string, attempt string"
+BUCKETS = 32
+
+
+def bucket() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
 def load_tokenizer(path: str):
@@ -78,7 +87,8 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, folder: str, tokenizers: dict[str, str]):
         self.spark, self.folder, self.tokenizers = spark, folder.rstrip("/"), tokenizers
         for table, schema in (("commits", COMMITS), ("ledger", f"{LEDGER}, {COMMITS}"), ("sums", f"{TOTALS}, {COMMITS}")):
-            spark.createDataFrame([], schema).write.mode("append").parquet(f"{self.folder}/{table}")
+            parts = ["attempt", "bucket"] if table == "ledger" else []
+            spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(f"{self.folder}/{table}")
 
     def _committed(self, table: str, schema: str) -> DataFrame:
         commits = self.spark.read.schema(COMMITS).parquet(f"{self.folder}/commits")
@@ -94,16 +104,21 @@ class TokenRollup:
         if not done.isEmpty():
             return False
         stamp = {"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)}
-        ids = changes.where("doc_id is not null").select(F.col("doc_id").cast("long"), "change", "source", "lang", "text")
-        ids = ids.withColumn("order", F.xxhash64("text", "source", "lang"))
+        ids = changes.select(F.col("doc_id").cast("long"), "change", "source", "lang", "text")
+        unnamed = F.when(F.isnull("doc_id"), F.monotonically_increasing_id())  # keeps texts without an id apart
+        ids = ids.withColumns({"order": F.xxhash64("text", "source", "lang"), "unnamed": unnamed})
         new = count_tokens(ids.where("change <> 'delete'").drop("change"), self.tokenizers)
         last = F.max_by(F.struct("source", "lang", "n_tokens"), F.struct("order", "source", "lang")).alias("last")
-        new = new.groupBy("doc_id", "tokenizer").agg(last).select("doc_id", "last.source", "last.lang", "tokenizer", F.lit(1).alias("n_docs"), "last.n_tokens")
+        new = new.groupBy("doc_id", "unnamed", "tokenizer").agg(last)
+        new = new.select("doc_id", "last.source", "last.lang", "tokenizer", F.lit(1).alias("n_docs"), "last.n_tokens")
+        ids = ids.where("doc_id is not null")
         removed = ids.groupBy("doc_id").agg(F.max_by("change", F.expr("struct(change = 'delete', order)")).alias("change"))
         new = new.join(removed.where("change = 'delete'"), "doc_id", "left_anti")
-        old = self._committed("ledger", LEDGER).join(removed, "doc_id", "left_semi")
+        touched = [r[0] for r in ids.select(bucket()).distinct().collect()]  # BUCKETS at most
+        old = self._committed("ledger", LEDGER).where(F.col("bucket").isin(touched)).join(removed, "doc_id", "left_semi")
         old = old.groupBy("doc_id", *GROUP).agg(*(F.sum(-F.col(c)).alias(c) for c in ("n_docs", "n_tokens"))).where("n_docs <> 0")
-        new.unionByName(old).withColumns(stamp).write.mode("append").parquet(f"{self.folder}/ledger")
+        entries = new.unionByName(old).select(bucket(), "*").withColumns(stamp).hint("rebalance", F.col("bucket"))
+        entries.write.mode("append").partitionBy("attempt", "bucket").parquet(f"{self.folder}/ledger")
         entries = self.spark.read.schema(f"{LEDGER}, {COMMITS}").parquet(f"{self.folder}/ledger")
         entries = entries.where((F.col("batch") == batch) & (F.col("attempt") == stamp["attempt"]))
         sums = entries.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
