@@ -43,5 +43,14 @@ def test_texts_hold_no_control_strings_and_roles_merge(spark):
     assert [text[s["start"] : s["end"]] for s in rows[1]["loss_spans"]][0] == "Hi\nthere"
 
 
+def test_spans_hold_across_blocks_of_many_turns(spark):
+    turns = [(1, k, "assistant" if k % 3 else "user", f"𝄞{k}" * (k % 50)) for k in range(3 * chat.BLOCK + 5)]
+    row = chat.format_conversations(spark.createDataFrame(turns, TURNS)).first()
+    learned = [text for _, _, role, text in turns if role == "assistant"]
+    assert [row["formatted"][s["start"] : s["end"]] for s in row["loss_spans"]] == learned
+    digest = chat.digest_conversations(spark.createDataFrame(turns, TURNS)).first()
+    assert digest["loss_sha256"] == hashlib.sha256("".join(learned).encode()).hexdigest()
+
+
 def test_empty_table(spark):
     assert chat.digest_conversations(spark.createDataFrame([], TURNS)).count() == 0

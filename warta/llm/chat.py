@@ -15,12 +15,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from warta.llm.pii import once
+
 START, BODY, NEXT, END = "<|turn|>", "<|text|>", "<|next|>", "<|end|>"
 #: Roles whose texts the model learns to write.
 LEARNED = ("assistant",)
 #: What follows the first character of a control string: this template's marks, then those of other templates.
 CONTROL = r"\|\w*\|>|/?s>|/?INST\]|</?SYS>>"
 
+#: Pieces that are placed at once, and code points in a page of text that is read back; both keep long conversations linear.
+BLOCK, PAGE = 512, 512
+SPANS = "array<struct<start: int, end: int>>"
+
 
 def escape(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), rf"([<\[])(?={CONTROL})", r"$1\\")
@@ -52,15 +58,27 @@ def format_conversations(turns: DataFrame, learned: tuple[str, ...] = LEARNED) -
 
     rows = rows.select("conv_id", F.transform("turns", piece).alias("pieces"))
     parts = F.transform("pieces", lambda p: F.concat(p["head"], p["text"], p["tail"]))
-    spans = F.expr(
-        """aggregate(pieces, named_struct('at', 0, 'spans', cast(array() as array<struct<start: int, end: int>>)),
-        (done, p) -> named_struct(
-            'at', done.at + length(p.head) + length(p.text) + length(p.tail),
-            'spans', if(p.learned, array_append(done.spans, named_struct(
-                'start', done.at + length(p.head), 'end', done.at + length(p.head) + length(p.text))), done.spans)),
-        done -> done.spans)"""
-    )
-    return rows.select("conv_id", F.array_join(parts, "").alias("formatted"), spans.alias("loss_spans"))
+    return rows.select("conv_id", F.array_join(parts, "").alias("formatted"), learned_spans(F.col("pieces")).alias("loss_spans"))
+
+
+def learned_spans(pieces: Column) -> Column:
+    """Where the learned texts lie once all pieces are joined."""
+
+    def add(done: Column, p: Column) -> Column:
+        start = done["at"] + F.length(p["head"])
+        end = start + F.length(p["text"])
+        span = F.struct(start.alias("start"), end.alias("end"))
+        spans = F.when(p["learned"], F.array_append(done["spans"], span)).otherwise(done["spans"])
+        return F.struct((end + F.length(p["tail"])).alias("at"), spans.alias("spans"))
+
+    def add_block(done: Column, first: Column) -> Column:
+        nothing = F.struct(done["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        placed = F.aggregate(F.slice(pieces, first, F.lit(BLOCK)), nothing, add)
+        return once(placed, lambda p: F.struct(p["at"].alias("at"), F.array_append(done["blocks"], p["spans"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+    return F.aggregate(firsts, start, add_block, lambda done: F.flatten(done["blocks"]))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -77,7 +95,16 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, as they were before formatting."""
-    return F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+
+    def read(pages: Column) -> Column:
+        def text(span: Column) -> Column:
+            first, last = (F.floor(span[end] / PAGE).cast("int") for end in ("start", "end"))
+            held = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return unescape(F.substring(held, span["start"] - first * PAGE + 1, span["end"] - span["start"]))
+
+        return F.transform(loss_spans, text)
+
+    return once(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0)), read)
 
 
 def digest_conversations(turns: DataFrame) -> DataFrame:
