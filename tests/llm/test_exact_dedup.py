@@ -43,6 +43,12 @@ def test_texts_with_one_fingerprint_are_told_apart(spark, monkeypatch):
     assert found == {1: (3, 2), 2: (2, 1), 3: (3, 2)}
 
 
+def test_rows_without_ids_are_compared_only_with_their_own_text(spark):
+    rows = [(None, f"text {k // 2}", None, None, k) for k in range(20_000)]
+    found = exact_dedup.find_copies(spark.createDataFrame(rows, DOCS))
+    assert found.groupBy("group_size").count().collect() == [(2, 20_000)]
+
+
 def test_one_row_of_each_text_stays_with_its_columns(spark):
     rows = [*awkward(), *awkward()[:5]]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 group_size", "2 digest", "3 id")

@@ -99,10 +99,14 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def disagreeing(docs: DataFrame, nominated: DataFrame) -> DataFrame:
-    """Fingerprints (with length) that stand for more than one text."""
+    """Fingerprints (with length) that stand for more than one text.
+
+    Texts are found by id and SHA-256 together, as ids may be null or repeated.
+    """
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    texts = docs.select(F.col("doc_id").alias("id"), data.alias("data"))
-    members = texts.join(nominated, F.col("id").eqNullSafe(F.col("doc_id")))
+    texts = docs.select(F.col("doc_id").alias("id"), F.sha2(data, 256).alias("digest"), data.alias("data"))
+    named = nominated.select("doc_id", "text_sha256", *PRINT).distinct()
+    members = texts.join(named, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256")))
     last = F.greatest(F.lit(0), F.expr(f"cast(ceil(octet_length(data) / {COMPARED}) as int) - 1"))
     chunks = members.select(*PRINT, "data", F.explode(F.sequence(F.lit(0), last)).alias("k")).select(
         *PRINT, "k", F.expr(f"substring(data, k * {COMPARED} + 1, {COMPARED})").alias("chunk")
@@ -118,7 +122,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     fingerprints(docs).write.parquet(folder)
     rows = spark.read.parquet(folder)
     shared = rows.groupBy(*PRINT).count().where("count > 1 and n_bytes > 0").drop("count")
-    clashes = disagreeing(docs, rows.drop("text_sha256").join(shared, PRINT))
+    clashes = disagreeing(docs, rows.join(shared, PRINT))
     split = clashes.withColumn("split", F.lit(True))
     rows = rows.join(split, PRINT, "left").withColumn("part", F.expr("if(split, text_sha256, '')")).drop("split")
     key = [*PRINT, "part"]
