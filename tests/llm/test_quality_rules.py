@@ -1,5 +1,7 @@
 """Quality rules against counts made word by word."""
 
+import math
+import random
 import re
 from collections import Counter
 
@@ -47,6 +49,39 @@ def test_prose_stays_and_noise_goes(spark):
     assert [r["doc_id"] for r in kept.collect()] == [1]
 
 
+def test_random_letters_go_and_long_words_stay(spark):
+    """The plain rules keep all of these texts; only the vocabulary tells them apart."""
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    noise = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 10))) for _ in range(rng.randint(40, 400))) for _ in range(100)]
+    finnish = (
+        "Suomen Pankin pääjohtajan mukaan korkotason laskeminen edellyttää inflaation hidastumista entisestään, mikä "
+        "vaikuttaisi myös asuntolainojen lyhennyksiin ja kotitalouksien ostovoimaan koko maassa jo ensi vuoden aikana."
+    )
+    rows = [(k, text, None, None, None) for k, text in enumerate([finnish, *noise])]
+    found = {r["doc_id"]: r for r in fertility.measure_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert [k for k, r in found.items() if r["kept"]] == [0]
+
+
+def test_token_measures_equal_those_of_the_tokenizer(spark):
+    import sentencepiece
+
+    pieces = sentencepiece.SentencePieceProcessor(model_file=fertility.vocabulary(None))
+    rows = [r for r in awkward() if len(r[1] or "") < 10_000]
+    found = {r["doc_id"]: r for r in fertility.measure_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    alone = Counter(r[0] for r in rows)
+    for doc_id, text, *_ in (r for r in rows if alone[r[0]] == 1):
+        words = WORD.findall(text or "")
+        ids = [i for w in words for i in pieces.encode(w)]
+        n = max(1, len(ids))
+        entropy = -sum(c / n * math.log2(c / n) for c in Counter(ids).values())
+        r = found[doc_id]
+        assert r["n_tokens"] == len(ids)
+        measures = (r["chars_per_token"], r["byte_share"], r["token_entropy"])
+        assert measures == pytest.approx((sum(map(len, words)) / n, sum(map(pieces.is_byte, ids)) / n, entropy))
+
+
 @pytest.mark.parametrize("job", [fertility.measure_quality, fertility.keep_good])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], DOCS)).count() == 0

@@ -1,10 +1,11 @@
 """Quality rules: how well a public tokenizer's vocabulary fits a text.
 
 Text that a vocabulary was not made for (random strings, damaged encodings,
-markup, one phrase repeated) falls into unusually short or long tokens, into
-single bytes, or into very few different tokens. Each document is measured by
-characters per token, by the share of tokens that are single bytes, and by the
-entropy of its tokens, and held against a band for its dominant script. Two
+markup, one phrase repeated) falls into unusually short or long tokens, into many
+tokens a word, into single bytes, or into very few different tokens. Each document
+is measured by characters per token, by tokens per word, by the share of tokens
+that are single bytes, and by the entropy of its tokens, and held against a band
+for its dominant script. Two
 plain rules apply besides: at least ``MIN_WORDS`` words, and at most
 ``MAX_REPEATED`` percent of words inside repeated 8-word windows.
 
@@ -32,22 +33,28 @@ SYMBOLS = "[#*$%&|<>]"
 
 
 class Band(NamedTuple):
-    """What is accepted: characters per token from and to, most single-byte tokens, least token entropy in bits."""
+    """What is accepted: characters per token from and to, most single-byte tokens, and least token entropy in bits.
+
+    More than ``fertility`` tokens a word are accepted only where tokens have at least ``fluent`` characters.
+    """
 
     shortest: float
     longest: float
     bytes_share: float
     entropy: float
+    fertility: float = float("inf")
+    fluent: float = 0.0
 
 
-#: By script. Prose in Latin script has 2 to 5 characters per token; the bands leave room for names, lists and
-#: languages that the vocabulary covers badly, and scripts outside it come as characters or bytes.
+#: By script. Prose in Latin script has 1.8 to 5 characters per token and up to 3 tokens a word; random letters have 1.65
+#: and 3.3 or worse. Languages with long words take over 4 tokens a word, but these are longer than those of noise. Common Han characters are tokens of their own and rare ones three bytes; scripts that the vocabulary
+#: lacks come as bytes but for the spaces. Words of scripts written without spaces have no bound on their tokens.
 BANDS = {
-    "latin": Band(1.3, 9.0, 0.15, 3.0),
+    "latin": Band(1.65, 9.0, 0.15, 3.0, 3.25, 2.1),
     "cyrillic": Band(0.9, 7.0, 0.3, 3.0),
     "greek": Band(0.6, 6.0, 0.6, 3.0),
-    "han": Band(0.25, 3.0, 1.0, 3.0),
-    "other": Band(0.2, 9.0, 1.0, 3.0),
+    "han": Band(0.4, 3.0, 0.85, 3.0),
+    "other": Band(0.2, 9.0, 0.97, 3.0),
 }
 SCRIPTS = list(BANDS)
 #: First letters of each script, as a character class.
@@ -151,8 +158,9 @@ class Judge:
         fit, byte_share = chars / some, np.bincount(doc[self.is_byte[ids]], minlength=words.rows) / some
         entropy = token_entropy(doc, ids, words.rows, len(self.is_byte))
         failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED * n_words)
-        shortest, longest, bytes_most, entropy_least = self.bands[script].T
+        shortest, longest, bytes_most, entropy_least, fertility, fluent = self.bands[script].T
         fits = (fit >= shortest) & (fit <= longest) & (byte_share <= bytes_most) & (entropy >= entropy_least)
+        fits &= (n_tokens <= fertility * n_words) | (fit >= fluent)
         return {
             "n_words": n_words,
             "word_chars": chars,
