@@ -69,6 +69,14 @@ def test_targets_outside_the_table_carry_rules(spark):
     assert found == {1: "block", 2: "allow", 3: "allow", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
 
 
+def test_links_are_read_as_html_means_them(spark):
+    written = ["?a=1&amp;b=2", "&#x2F;x&#47;y", "?a=&amp;lt;", "?q=&quot;&#39;&apos;", "?a&b;=&ampx"]
+    found = spark.createDataFrame([(w,) for w in written], "link string").select(url_filter.unescape(F.col("link"))).collect()
+    assert [r[0] for r in found] == ["?a=1&b=2", "/x/y", "?a=&lt;", "?q=\"''", "?a&b;=&ampx"]
+    rows = [(1, "http://a.org/?a=1&b=2", LINK.format("http://bad.net/fr/1")), (2, "http://a.org/3", LINK.format("/?a=1&amp;b=2"))]
+    assert {r["verdict"] for r in url_filter.judge_pages(spark.createDataFrame(rows, PAGES)).collect()} == {"block"}
+
+
 def test_relative_targets(spark):
     base = "http://A.org/d/e/page.html?q=1#top"
     links = ["next.html", "./n", "../n?x=../y", "../../../n", "..", "?p=2", "#part", "/r", "//b.org/x", "https://c.org", "sub/"]

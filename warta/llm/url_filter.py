@@ -39,6 +39,12 @@ TRACKING = r"(?:^|&)(?:utm_[^=&]*|ref|fbclid|gclid)(?:=[^&]*)?(?=&|$)"
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
+#: Punctuation of addresses and its names in HTML. The ampersand starts every name, so it comes last.
+NAMED = {
+    '"': "quot", "'": "apos", "<": "lt", ">": "gt", "/": "sol", ":": "colon",
+    "?": "quest", "=": "equals", "#": "num", "%": "percnt", "+": "plus", "&": "amp",
+}
+
 
 def part(url: Column, k: int) -> Column:
     return F.coalesce(F.regexp_extract(url, URL, k), F.lit(""))
@@ -56,6 +62,13 @@ def address(url: Column) -> Column:
     return F.when(host_of(url) != "", whole)
 
 
+def unescape(link: Column) -> Column:
+    """A link as HTML means it: punctuation in it may be written by name or number."""
+    for c, name in NAMED.items():
+        link = F.regexp_replace(link, f"&(?:{name}|#0*{ord(c)}|#[xX]0*(?i:{ord(c):x}));", c)
+    return link
+
+
 def resolve(page: Column, link: Column) -> Column:
     """The full address that a link on a page leads to."""
     site, path = F.regexp_extract(page, SITE, 1), part(page, 2)
@@ -88,7 +101,7 @@ def without_dots(url: Column) -> Column:
 def links(pages: DataFrame) -> DataFrame:
     """Addresses ``a`` and ``b`` tied by a canonical link or a redirect in ``pages`` (url, html), and the full ``target``."""
     found = pages.select("url", F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("to"))
-    found = found.where("to <> ''").select("url", resolve(F.col("url"), F.col("to")).alias("target"))
+    found = found.where("to <> ''").select("url", resolve(F.col("url"), unescape(F.col("to"))).alias("target"))
     found = found.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"), "target")
     return found.where("a is not null and b is not null")
 
