@@ -10,6 +10,8 @@ its real size is known.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +38,12 @@ def flag_entity_mentions(fact: DataFrame, entities: list[str] = TRACKED_ENTITIES
     return fact.select("id", *title_flags(entities))
 
 
-def daily_entity_trends(fact: DataFrame, entities: list[str] = TRACKED_ENTITIES) -> DataFrame:
-    """Per publish date: article count and the number of titles mentioning each entity."""
-    flags = fact.select("published_date", *title_flags(entities))
-    return flags.groupBy("published_date").agg(
+def daily_entity_trends(
+    fact: DataFrame, entities: list[str] = TRACKED_ENTITIES, by: Sequence[str] = ("published_date",)
+) -> DataFrame:
+    """Per publish date, or other columns ``by``: article count and the number of titles mentioning each entity."""
+    flags = fact.select(*by, *title_flags(entities))
+    return flags.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_articles"),
         *[F.sum(mention_column(e)).cast("long").alias(mention_column(e)) for e in entities],
     )

@@ -25,6 +25,8 @@ from warta.operators import (
     recent,
     reports,
     search,
+    stories,
+    topics,
     trends,
     vector_index,
 )
@@ -543,6 +545,26 @@ def feed_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_health_daily(t.rss_payloads, t.gdelt_payloads)
 
 
+def emerging_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: the words and word pairs that rise most in the headlines."""
+    return topics.emerging_topics(NewsTables(spark, tables_dir).fact_articles)
+
+
+def point_in_time_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily trends as they were known on any past day."""
+    return topics.point_in_time_trends(NewsTables(spark, tables_dir).fact_articles)
+
+
+def trend_or_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tracked entity and day: do its mentions stand out, and does the new level last?"""
+    return topics.trend_or_anomaly(daily_entity_trends(spark, tables_dir))
+
+
+def group_stories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which articles tell the same story, and how widely is it covered?"""
+    return stories.group_stories(NewsTables(spark, tables_dir).article_vectors)
+
+
 def search_recall_by_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean recall of the approximate search against exact search, per number of probed cells."""
     t = NewsTables(spark, tables_dir)
