@@ -101,7 +101,8 @@ def without_dots(url: Column) -> Column:
 def links(pages: DataFrame) -> DataFrame:
     """Addresses ``a`` and ``b`` tied by a canonical link or a redirect in ``pages`` (url, html), and the full ``target``."""
     found = pages.select("url", F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("to"))
-    found = found.where("to <> ''").select("url", resolve(F.col("url"), unescape(F.col("to"))).alias("target"))
+    found = found.where("to <> ''").select("url", unescape(F.col("to")).alias("to"))
+    found = found.select("url", resolve(F.col("url"), F.col("to")).alias("target"))
     found = found.select(address(F.col("url")).alias("a"), address(F.col("target")).alias("b"), "target")
     return found.where("a is not null and b is not null")
 
