@@ -3,7 +3,7 @@ import datetime as dt
 import numpy as np
 
 from tests.rows import questions
-from warta.operators import context, search
+from warta.operators import context, scoring, search
 from warta.plans import jobs
 from warta.schemas import ARTICLE_VECTOR
 
@@ -53,6 +53,23 @@ def test_partial_top_k_keeps_url_order_among_equal_scores():
     assert search._top_k_rows(score, 1).tolist() == [[1]]
 
 
+def test_scoring_makes_no_matrix_of_all_pairs_in_double_precision(monkeypatch):
+    """Only pairs that may be among the best are scored in double precision, and the hits are the true ones."""
+    rng = np.random.default_rng(5)
+    q, a = rng.normal(size=(40, 16)).astype("f4"), rng.normal(size=(6000, 16)).astype("f4")
+    a[3000:3500], day = a[7], rng.integers(0, 9, 6000)
+    first, last = rng.integers(0, 9, 40), np.full(40, 8)
+    exact, scored = scoring.cosines, []
+    monkeypatch.setattr(scoring, "cosines", lambda q, a, rows, columns: scored.append(len(rows)) or exact(q, a, rows, columns))
+    rows, columns, _, _ = scoring.best_pairs(scoring.Vectors(q), scoring.Vectors(a), 5, first, last, day)
+    assert sum(scored) < 40 * 100
+    x, y = q.astype(float), a.astype(float)
+    score = np.round(x @ y.T / np.linalg.norm(x, axis=1)[:, None] / np.linalg.norm(y, axis=1), 9)
+    for row in range(40):
+        open_to = np.flatnonzero(day >= first[row])
+        assert columns[rows == row].tolist() == open_to[np.lexsort((open_to, -score[row, open_to]))[:5]].tolist()
+
+
 def test_small_blocks_give_the_same_hits(spark, monkeypatch):
     rng = np.random.default_rng(3)
     arts = [(f"a{i}", rng.normal(size=4), dt.date(2026, 10, 1)) for i in range(30)]

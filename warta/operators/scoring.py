@@ -14,7 +14,7 @@ import numpy as np
 #: More than single precision can err in the cosine of two vectors.
 MARGIN = np.float32(1e-4)
 #: Vectors of either side scored at once, and columns in a group.
-ROWS, COLUMNS, GROUP = 256, 4096, 32
+ROWS, COLUMNS, GROUP = 512, 2048, 32
 #: Pairs scored again at once.
 PAIRS = 1 << 16
 
@@ -28,6 +28,12 @@ class Vectors:
         self.units = np.zeros(values.shape, np.float32)
         np.divide(values, self.lengths[:, None], out=self.units, where=self.lengths[:, None] > 0, casting="same_kind")
 
+    def of(self, rows: np.ndarray) -> Vectors:
+        """Some of the rows."""
+        some = object.__new__(Vectors)
+        some.values, some.lengths, some.units = self.values[rows], self.lengths[rows], self.units[rows]
+        return some
+
     def __len__(self) -> int:
         return len(self.values)
 
@@ -53,3 +59,76 @@ def similar_pairs(q: Vectors, a: Vectors, least: float, digits: int) -> Iterator
             cosine = np.round(cosines(q, a, rows, columns), digits)
             close = cosine >= least
             yield rows[close], columns[close], cosine[close]
+
+
+def _first_copies(values: np.ndarray, day: np.ndarray, k: int) -> np.ndarray:
+    """Rows without those that come after ``k`` equal ones of the same day, which can't be among the ``k`` best."""
+    rows = np.ascontiguousarray(values)
+    same = np.unique(rows.view(f"V{rows.strides[0]}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((day, same))
+    begins = np.diff(same[order], prepend=-1).astype(bool) | (np.diff(day[order], prepend=0) != 0)
+    begins[0] = True
+    number = np.arange(len(order))
+    return np.sort(order[number - np.maximum.accumulate(np.where(begins, number, 0)) < k])
+
+
+def _may_be_best(q: Vectors, a: Vectors, k: int, first: np.ndarray, last: np.ndarray, day: np.ndarray):
+    """Pairs that hold the ``k`` best of each row, and few others.
+
+    Columns lie in groups. The k-th best of the groups' best scores is a bound that
+    the k-th best column reaches at least, so only groups that reach it are looked into.
+    """
+    tiles = -(-len(a) // COLUMNS)
+    groups = -(-len(a) // (tiles * GROUP))  # of a tile; a group's columns lie this far apart
+    width = groups * GROUP
+    order = np.argsort(day, kind="stable")
+    units, days = np.zeros((tiles * width, a.units.shape[1]), np.float32), np.full(tiles * width, np.iinfo(np.int64).max)
+    units[: len(a)], days[: len(a)] = a.units[order], day[order]
+    asked = np.lexsort((last, first))
+    for top in range(0, len(q), ROWS):
+        rows = asked[top : top + ROWS]
+        scored, since, until = q.units[rows], first[rows, None], last[rows, None]
+        peaks = np.full((len(rows), tiles * groups), -np.inf, np.float32)
+        for tile in range(tiles):
+            at = slice(tile * width, (tile + 1) * width)
+            oldest, newest = days[at][[0, -1]]
+            if newest < since.min() or oldest > until.max():
+                continue
+            scores = scored @ units[at].T
+            if oldest < since.max() or newest > until.min():
+                scores[(days[at] < since) | (days[at] > until)] = -np.inf
+            scores.reshape(len(rows), GROUP, groups).max(1, out=peaks[:, tile * groups : (tile + 1) * groups])
+        enough = peaks.shape[1] - k
+        least = np.partition(peaks, enough, axis=1)[:, enough] - MARGIN if enough >= 0 else np.full(len(rows), -np.inf)
+        row, group = np.nonzero((peaks >= least[:, None]) & (peaks > -np.inf))
+        for start in range(0, len(row), PAIRS // GROUP):
+            r, g = row[start : start + PAIRS // GROUP], group[start : start + PAIRS // GROUP]
+            columns = (g // groups * width + g % groups)[:, None] + groups * np.arange(GROUP)
+            scores = np.matmul(units[columns], scored[r][:, :, None])[:, :, 0]
+            fits = (scores >= least[r, None] - MARGIN) & (days[columns] >= since[r]) & (days[columns] <= until[r])
+            x, y = np.nonzero(fits)
+            yield rows[r[x]], order[columns[x, y]]
+
+
+def best_pairs(q: Vectors, a: Vectors, k: int, first: np.ndarray, last: np.ndarray, day: np.ndarray):
+    """Rows, columns, cosines and cosines rounded to 9 digits of each row's ``k`` best columns, of equal ones the first.
+
+    Only columns whose day lies between a row's first and last day take part.
+    """
+    found = []
+    held = _first_copies(a.values, day, k)
+    held = held[np.isfinite(a.lengths[held])]
+    if len(held):
+        directed = np.flatnonzero(q.lengths > 0)
+        near = _may_be_best(q.of(directed), a.of(held), k, first[directed], last[directed], day[held])
+        found += [(directed[rows], held[columns]) for rows, columns in near]
+        for row in np.flatnonzero(q.lengths == 0):  # equally far from all columns
+            columns = held[(first[row] <= day[held]) & (day[held] <= last[row])][:k]
+            found.append((np.full(len(columns), row), columns))
+    rows, columns = (np.concatenate(x) for x in zip(*found)) if found else np.zeros((2, 0), np.int64)
+    cosine = cosines(q, a, rows, columns)
+    score = np.round(cosine, 9)
+    order = np.lexsort((columns, -score, rows))
+    starts = np.searchsorted(rows[order], rows[order])
+    best = order[np.arange(len(order)) - starts < k]
+    return rows[best], columns[best], cosine[best], score[best]

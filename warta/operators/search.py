@@ -1,9 +1,10 @@
 """Exact cosine top-k search of question vectors against the article collection.
 
 Questions and articles are dealt into blocks, and each task scores one block of
-questions against one block of articles with a matrix product. It keeps k
-candidates a question, so no pair is ever a row, and holds no more than two
-blocks however large the tables are; the driver sees no vector. A
+questions against one block of articles with matrix products (see
+:mod:`warta.operators.scoring`). It keeps k candidates a question, so no pair is
+ever a row, and holds no more than two blocks however large the tables are; the
+driver sees no vector. A
 ``row_number`` window, which Spark limits per group before the shuffle, merges
 the candidates into the final ranks. The work grows with questions times
 articles: :mod:`warta.operators.vector_index` is the route for large tables.
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from warta.operators.scoring import Vectors, best_pairs
 from warta.shipping import ensure_on_workers
 
 DEFAULT_K = 5
-#: Most rows of either side that a task holds, about, and questions scored at once.
-ARTICLE_BLOCK, QUESTION_BLOCK, SCORED_AT_ONCE = 32_768, 32_768, 256
+#: Most rows of either side that a task holds, about.
+ARTICLE_BLOCK, QUESTION_BLOCK = 65_536, 131_072
 #: Fewer articles than this aren't worth a task of their own.
 LEAST_BLOCK = 512
 #: Days that all dates lie between.
@@ -100,20 +102,8 @@ def _score_blocks(k: int, schema: T.StructType):
         if not len(asked) or not len(held):
             return out_schema.empty_table()
         held = held.sort_by("url")
-        q, a = _matrix(asked["embedding"]), _matrix(held["embedding"])
-        qn, an = np.linalg.norm(q, axis=1), np.linalg.norm(a, axis=1)
-        first, last = (asked[c].to_numpy()[:, None] for c in ("first_day", "last_day"))
-        day = held["day"].to_numpy()[None, :]
-        found = []
-        for start in range(0, len(q), SCORED_AT_ONCE):
-            rows = slice(start, start + SCORED_AT_ONCE)
-            cosine = cosine_matrix(q[rows], qn[rows], a, an)
-            score = np.where((first[rows] <= day) & (day <= last[rows]), np.round(cosine, 9), -np.inf)
-            best = _top_k_rows(score, k)
-            row, at = np.nonzero(np.isfinite(np.take_along_axis(score, best, axis=1)))
-            column = best[row, at]
-            found.append((row + start, column, cosine[row, column], score[row, column]))
-        row, column, cosine, score = (np.concatenate(x) for x in zip(*found))
+        days = [t[c].to_numpy().astype(np.int64) for t, c in ((asked, "first_day"), (asked, "last_day"), (held, "day"))]
+        row, column, cosine, score = best_pairs(Vectors(vector_rows(asked["embedding"])), Vectors(vector_rows(held["embedding"])), k, *days)
         hits = held.take(pa.array(column))
         made = {"question_id": asked["question_id"].take(pa.array(row)), "cosine": pa.array(cosine), "rank_score": pa.array(score)}
         return pa.table([made[n] if n in made else hits[n] for n in out_schema.names], out_schema)
@@ -156,7 +146,7 @@ def top_k_candidates(
     ``first_day`` of a question bounds the ``day`` of its articles.
     """
     many = articles.count()
-    tasks = min(articles.sparkSession.sparkContext.defaultParallelism, many // LEAST_BLOCK)
+    tasks = min(2 * articles.sparkSession.sparkContext.defaultParallelism, many // LEAST_BLOCK)
     article_blocks = _blocks(many, ARTICLE_BLOCK, tasks)
     question_blocks = _blocks(questions.count(), QUESTION_BLOCK)
     asked = questions.select(
