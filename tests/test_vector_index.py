@@ -1,6 +1,8 @@
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from warta.operators import search, vector_index
@@ -34,6 +36,15 @@ def rounded(hits):
     return sorted((r.question_id, r.rank, r.url, round(r.cosine, 12)) for r in hits.collect())
 
 
+def test_questions_are_sent_to_their_cells_a_few_at_a_time():
+    vectors = np.random.default_rng(4).normal(size=(5000, 4))
+    batch = pa.RecordBatch.from_pydict({"question_id": np.arange(5000), "embedding": pa.array(list(vectors))})
+    sent = list(vector_index._probe_cells(SimpleNamespace(value=vectors[:60]), 8)([batch]))
+    assert max(b.num_rows for b in sent) <= 1 << 14
+    asked = np.concatenate([b.column("question_id").to_numpy() for b in sent])
+    assert (np.bincount(asked) == 8).all() and len(asked) == 40_000
+
+
 def test_probing_every_cell_equals_exact_search(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vector_index, "BLOCK_ROWS", 7)
     index = VectorIndex(spark, str(tmp_path))
