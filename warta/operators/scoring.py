@@ -85,6 +85,7 @@ def _may_be_best(q: Vectors, a: Vectors, k: int, first: np.ndarray, last: np.nda
     units, days = np.zeros((tiles * width, a.units.shape[1]), np.float32), np.full(tiles * width, np.iinfo(np.int64).max)
     units[: len(a)], days[: len(a)] = a.units[order], day[order]
     asked = np.lexsort((last, first))
+    room = np.empty((min(ROWS, len(q)), width), np.float32)  # new memory for each product takes as long as the product
     for top in range(0, len(q), ROWS):
         rows = asked[top : top + ROWS]
         scored, since, until = q.units[rows], first[rows, None], last[rows, None]
@@ -94,7 +95,7 @@ def _may_be_best(q: Vectors, a: Vectors, k: int, first: np.ndarray, last: np.nda
             oldest, newest = days[at][[0, -1]]
             if newest < since.min() or oldest > until.max():
                 continue
-            scores = scored @ units[at].T
+            scores = np.matmul(scored, units[at].T, out=room[: len(rows)])
             if oldest < since.max() or newest > until.min():
                 scores[(days[at] < since) | (days[at] > until)] = -np.inf
             scores.reshape(len(rows), GROUP, groups).max(1, out=peaks[:, tile * groups : (tile + 1) * groups])
