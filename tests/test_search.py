@@ -70,6 +70,21 @@ def test_scoring_makes_no_matrix_of_all_pairs_in_double_precision(monkeypatch):
         assert columns[rows == row].tolist() == open_to[np.lexsort((open_to, -score[row, open_to]))[:5]].tolist()
 
 
+def test_questions_skip_articles_on_other_topics(monkeypatch):
+    """Most pairs are never scored when articles lie in topics, and the hits are the true ones."""
+    rng = np.random.default_rng(9)
+    topics = rng.normal(size=(20, 64))
+    q, a = ((topics[rng.integers(0, 20, n)] + 0.4 * rng.normal(size=(n, 64))).astype("f4") for n in (3000, 20_000))
+    multiply, scored = np.matmul, []
+    monkeypatch.setattr(np, "matmul", lambda x, y, **to: scored.append(len(x) * y.shape[-1]) or multiply(x, y, **to))
+    day = np.zeros(len(a), np.int64)
+    rows, columns, _, _ = scoring.best_pairs(scoring.Vectors(q), scoring.Vectors(a), 5, day[: len(q)], day[: len(q)], day)
+    assert sum(scored) < len(q) * len(a) / 4
+    x, y = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (q.astype(float), a.astype(float)))
+    for row in range(0, len(q), 50):
+        assert columns[rows == row].tolist() == np.argsort(-np.round(y @ x[row], 9), kind="stable")[:5].tolist()
+
+
 def test_small_blocks_give_the_same_hits(spark, monkeypatch):
     rng = np.random.default_rng(3)
     arts = [(f"a{i}", rng.normal(size=4), dt.date(2026, 10, 1)) for i in range(30)]

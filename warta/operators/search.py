@@ -6,8 +6,8 @@ questions against one block of articles with matrix products (see
 ever a row, and holds no more than two blocks however large the tables are; the
 driver sees no vector. A
 ``row_number`` window, which Spark limits per group before the shuffle, merges
-the candidates into the final ranks. The work grows with questions times
-articles: :mod:`warta.operators.vector_index` is the route for large tables.
+the candidates into the final ranks. Articles on other topics than a question's
+are skipped, but the work still grows with questions times articles: :mod:`warta.operators.vector_index` is the route for large tables.
 
 Ranking follows the service: cosine in double precision from the float
 elements (0 when either vector has zero length), ranked on the cosine rounded
