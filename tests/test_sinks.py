@@ -11,7 +11,7 @@ from warta.operators import embed, ingest, trends
 from warta.plans import batch
 from warta.sources.collection import VectorCollection
 from warta.sources.tables import NewsTables
-from warta.sources.warehouse import Warehouse
+from warta.sources.warehouse import Warehouse, latest_versions
 
 
 def _run_dir():
@@ -168,3 +168,17 @@ def test_compaction_changes_files_and_no_rows(spark, tmp_path):
     assert wh.articles.remove_replaced() == 5 and _trend_rows(wh.fact()) == before
     again = wh.append_articles(ingest.clean_articles(raw(spark, [*rows, ("s", "artikel yang lain lagi", "new", "", "", "id")])))
     assert [r.url for r in again.collect()] == ["new"]
+
+
+def test_rows_of_one_large_batch_stay_spread(spark):
+    """Picking a batch's newest attempt doesn't gather its rows in one task, however large they are."""
+    rows = spark.range(100).select("id", F.lit("b").alias("batch"), (F.col("id") % 2).cast("string").alias("attempt"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        newest = latest_versions(rows, "batch", "attempt")
+        assert {r.id % 2 for r in newest.collect()} == {1}
+        assert "SortMergeJoin" not in newest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)

@@ -60,8 +60,11 @@ def new_version() -> str:
 
 
 def latest_versions(df: DataFrame, key: str, version: str = "version") -> DataFrame:
-    """Rows of the newest ``version`` within each ``key`` (NULL keys form one group)."""
-    newest = df.groupBy(key).agg(F.max(version).alias("newest"))
+    """Rows of the newest ``version`` within each ``key`` (NULL keys form one group).
+
+    The keys are few, and one may have nearly all rows: these stay where they are.
+    """
+    newest = F.broadcast(df.groupBy(key).agg(F.max(version).alias("newest")))
     return df.join(
         newest, df[key].eqNullSafe(newest[key]) & (df[version] == newest["newest"]), "left_semi"
     )
