@@ -135,3 +135,32 @@ def test_rendered_blocks(spark):
     )
     digest = context.topic_digest(qs, hits).first().context
     assert digest == "Artikel terkait 'kabar rupiah':\n- title https://x/1 (src, 2026-10-02)\n- title https://x/2 (src, )"
+
+
+def test_few_candidates_of_a_large_collection_are_left_to_rank(spark, monkeypatch):
+    """Hits in a part of the articles bound those of the rest; ties with the bound still count."""
+    monkeypatch.setattr(search, "ARTICLE_BLOCK", 40)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(1500, 8)).astype("f4").astype(float)
+    arts = [(f"u{i:04d}", base[i % 1500], None if i % 3 else dt.date(2026, 10, 1)) for i in range(1600)]
+    qs = [(i, v) for i, v in enumerate(rng.normal(size=(30, 8)).astype("f4").astype(float))] + [(30, base[20]), (31, np.zeros(8))]
+    qv = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in qs], QV)
+    av = _articles(spark, arts).localCheckpoint()
+    candidates = search.top_k_candidates(qv, av).localCheckpoint()
+    assert candidates.count() < len(qs) * 5 * (1600 / 40) / 2
+    got = {}
+    for r in search.rank_candidates(candidates).orderBy("question_id", "rank").collect():
+        got.setdefault(r.question_id, []).append(r.url)
+    assert got == {i: [u for u, _ in hits] for i, hits in _brute_force(qs, arts, 5).items()}
+
+
+def test_metadata_of_hits_stays_out_of_the_search(spark, monkeypatch):
+    """Texts would be copied for every candidate; a url that repeats keeps the metadata of each of its rows."""
+    carried = []
+    score = search.score_blocks
+    monkeypatch.setattr(search, "score_blocks", lambda a, h, keys, k, carry=(): carried.extend(h.schema[c] for c in carry) or score(a, h, keys, k, carry))
+    rows = [("u", [1.0, 0.0], "one"), ("u", [1.0, 0.1], "two"), ("u", [1.0, 0.1], "two"), ("v", [0.0, 1.0], None)]
+    av = spark.createDataFrame([(u, v, "text", None, None, t) for u, v, t in rows], ARTICLE_VECTOR)
+    hits = search.search_with_metadata(spark.createDataFrame([(1, [1.0, 0.0])], QV), av)
+    assert [(r.url, r.title) for r in hits.orderBy("rank").collect()] == [("u", "one"), ("u", "two"), ("u", "two"), ("v", None)]
+    assert carried and all(c.dataType.typeName() == "long" for c in carried)
