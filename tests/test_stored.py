@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from warta.sources.stored import State, StoredTable
 
@@ -45,3 +46,15 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception):
         table.append(spark.range(5).selectExpr("cast(assert_true(id < 4) as long) a"))
     assert table.read().count() == 3
+
+
+def test_compaction_cuts_a_value_with_most_rows_into_several_files(spark, tmp_path):
+    """No task sorts and writes all rows of a month, however many these are."""
+    table = StoredTable(spark, str(tmp_path), "id long, month string", ["month"])
+    for start in range(0, 8000, 1000):
+        table.append(spark.range(start, start + 1000, 1, 2).withColumn("month", F.lit("2026-10")))
+    size = sum(table._bytes(part) for part in table.state().parts)
+    assert table.compact(file_bytes=size // 4)
+    rows = [r["count"] for r in table.read().groupBy(F.input_file_name()).count().collect()]
+    assert len(rows) == 4 and max(rows) < 4000 and sum(rows) == 8000
+    assert not table.compact(file_bytes=size // 4)

@@ -14,10 +14,12 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-FILE_BYTES = 256 << 20
+#: Texts take about ten times as much memory as disk, and a task holds a file's rows to sort them.
+FILE_BYTES = 128 << 20
 
 
 class State(NamedTuple):
@@ -124,11 +126,19 @@ class StoredTable:
         date. The table must not change meanwhile.
         """
         before = self.state()
+        if before.about.get("compacted") == before.version:  # nothing was written since
+            return False
         files = max(1, round(sum(map(self._bytes, before.parts)) / file_bytes))
-        if self.files() <= files:
+        found = [path.partition("/part=")[2].split("/") for path in self.read(before.parts).inputFiles()] if before.parts else []
+        values = {tuple(path[1:-1]) for path in found}
+        if len(found) < files + max(1, len(values)):  # as few as a compaction leaves
             return False
-        rows = (self.read(before.parts) if rows is None else rows).repartition(files, *self.partition_by)
-        self.replace(rows, before)
+        rows = self.read(before.parts) if rows is None else rows
+        if self.partition_by:  # one value may have most rows, so it is cut into as many ranges as it needs
+            rows = rows.repartitionByRange(files, *self.partition_by, F.xxhash64(*rows.columns))
+        else:
+            rows = rows.repartition(files)
+        self.replace(rows, before, compacted=before.version + 1)
         return True
 
     def remove_replaced(self) -> int:
