@@ -1,8 +1,10 @@
 """The default encoder and collections that don't exist yet."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from warta.operators.embed import HashingEncoder, unit_rows
+from tests.rows import fact
+from warta.operators.embed import HashingEncoder, unit_rows, vectors_for
 from warta.plans import jobs
 from warta.sources.collection import VectorCollection
 
@@ -19,3 +21,10 @@ def test_registered_questions_have_unit_vectors(spark, sf001):
 
 def test_missing_collection_reads_as_empty(spark, tmp_path):
     assert VectorCollection(spark, str(tmp_path), snapshot=str(tmp_path / "none.parquet")).read().count() == 0
+
+
+def test_new_articles_of_one_file_are_encoded_by_many_tasks(spark, tmp_path):
+    fact(spark, [(i, "s", f"judul {i}", f"u{i}", None) for i in range(200)]).coalesce(1).write.parquet(str(tmp_path / "fact"))
+    articles = spark.read.parquet(str(tmp_path / "fact"))
+    vectors = vectors_for(articles, articles.select("url").limit(0))
+    assert vectors.select(F.spark_partition_id()).distinct().count() > 1
