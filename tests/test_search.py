@@ -1,4 +1,5 @@
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 
@@ -164,3 +165,14 @@ def test_metadata_of_hits_stays_out_of_the_search(spark, monkeypatch):
     hits = search.search_with_metadata(spark.createDataFrame([(1, [1.0, 0.0])], QV), av)
     assert [(r.url, r.title) for r in hits.orderBy("rank").collect()] == [("u", "one"), ("u", "two"), ("u", "two"), ("v", None)]
     assert carried and all(c.dataType.typeName() == "long" for c in carried)
+
+
+def test_many_pairs_are_scored_in_little_memory():
+    vectors = scoring.Vectors(np.random.default_rng(3).normal(size=(500, 128)).astype(np.float32))
+    rows, columns = (x.ravel() for x in np.indices((400, 500)))
+    tracemalloc.start()
+    cosine = scoring.cosines(vectors, vectors, rows, columns)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 32 << 20
+    assert np.allclose(cosine.reshape(400, 500), vectors.units[:400] @ vectors.units.T, atol=1e-5)
