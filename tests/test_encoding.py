@@ -14,6 +14,15 @@ def test_every_text_has_a_direction():
     assert np.allclose(norms, 1)
 
 
+def test_words_of_a_batch_are_counted_at_once(monkeypatch):
+    texts = ["passage: Rupiah naik, rupiah turun", "", "IHSG naik", None, "query: rupiah"]
+    alone = [HashingEncoder()([t])[0] for t in texts]
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: counted.append(1) or bincount(*args))
+    assert np.array_equal(HashingEncoder()(texts), alone) and len(counted) == 1
+    assert HashingEncoder()([]).shape == (0, 128)
+
+
 def test_registered_questions_have_unit_vectors(spark, sf001):
     rows = jobs.embed_queries(spark, sf001).collect()
     assert rows and np.allclose([np.linalg.norm(r["embedding"]) for r in rows], 1, atol=1e-5)
